@@ -38,9 +38,10 @@ def latest_landings(series: DataFrame) -> DataFrame:
     return latest.select("file_name", F.col("l.landed_at").alias("landed_at"), ok.alias("complete"))
 
 
-def consolidate(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+def consolidate(series: DataFrame, keep_landing: bool = False) -> tuple[DataFrame, DataFrame]:
     """(facts, skipped files).  One small per-file table decides both the
-    current landing and the skip, so the rows are joined once."""
+    current landing and the skip, so the rows are joined once.  With
+    ``keep_landing`` the facts also carry ``landed_at``."""
     landings = latest_landings(series)
     keep = landings.filter("complete").select("file_name", "landed_at")
     skipped = landings.filter(~F.col("complete")).select("file_name", "landed_at")
@@ -61,8 +62,11 @@ def consolidate(series: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.struct(F.lit("Annual").alias("type"), F.col("value").alias("v")),
         F.struct(F.lit("Cumulative").alias("type"), F.col("_cum").alias("v")),
     )
-    facts = rows.select(*[c for c in FACT_COLUMNS if c != "value"], F.inline(both))
-    facts = facts.select(*[F.col("v").alias("value") if c == "value" else F.col(c) for c in FACT_COLUMNS], "type")
+    extra = ["landed_at"] if keep_landing else []
+    facts = rows.select(*[c for c in FACT_COLUMNS if c != "value"], *extra, F.inline(both))
+    facts = facts.select(
+        *[F.col("v").alias("value") if c == "value" else F.col(c) for c in FACT_COLUMNS], "type", *extra
+    )
     return facts, skipped
 
 
