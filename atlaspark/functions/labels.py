@@ -12,6 +12,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from atlaspark.functions.text import as_col
 
@@ -55,17 +56,17 @@ def fixed2_text(z: float) -> str:
     return str(Decimal(z).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def scientific_label(v: pd.Series) -> pd.Series:
     return v.map(lambda x: scientific_text(None if pd.isna(x) else float(x)))
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def tick_labels(ticks: pd.Series) -> pd.Series:
     return ticks.map(lambda arr: None if arr is None else [tick_text(float(t)) for t in arr])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def two_decimals(z: pd.Series) -> pd.Series:
     return z.map(lambda x: None if pd.isna(x) else fixed2_text(float(x)))
 

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 LANDING = ["landed_at", "file_name"]
 
@@ -58,6 +58,9 @@ class LandingStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        # Join columns: the keys plus the landing, each once (a file key is
+        # also part of its landing).
+        self.on = list(dict.fromkeys([*self.keys, *LANDING]))
         self.rows_schema = rows_schema
         self.partition_by = list(partition_by or [])
 
@@ -91,8 +94,8 @@ class LandingStore:
         else:
             newer = latest
             new_state = latest
-        chosen = newer.select(*self.keys, *[F.col(f"l.{c}").alias(c) for c in LANDING])
-        rows = rows_fn(batch.join(chosen, [*self.keys, *LANDING], "left_semi"))
+        chosen = newer.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
+        rows = rows_fn(batch.join(chosen, self.on, "left_semi"))
         writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -117,9 +120,12 @@ class LandingStore:
         ]
         if not paths:
             return empty
-        rows = self.spark.read.schema(self.rows_schema).parquet(*paths)
-        current = state.select(*self.keys, *[F.col(f"l.{c}").alias(c) for c in LANDING])
-        return rows.join(current, [*self.keys, *LANDING], "left_semi")
+        schema = StructType([*self.rows_schema.fields, StructField("v", LongType())])
+        rows = (
+            self.spark.read.schema(schema).option("basePath", self.rows_path).parquet(*paths).drop("v")
+        )
+        current = state.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
+        return rows.join(current, self.on, "left_semi")
 
 
 def stream_source(spark: SparkSession, base_dir: str, name: str, schema: StructType):
