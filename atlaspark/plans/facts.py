@@ -123,24 +123,21 @@ def filter_slice(
 
 
 def default_slice(facts: DataFrame, category, indicator, source, type_, year):
-    """Fill unset slice parts with the smallest values present (a one-row
-    aggregate read on the driver, like a menu's first option)."""
+    """Fill unset slice parts like a menu's first options: the smallest
+    series (category, then indicator, then source) among facts of the type
+    matching the given parts, and its latest year.  One small aggregate is
+    read on the driver."""
     if None not in (category, indicator, source, year):
         return category, indicator, source, year
     df = facts.filter(F.col("type") == type_)
     for name, val in (("category", category), ("indicator", indicator), ("source", source)):
-        if val is None:
-            val = df.agg(F.min(name)).first()[0]
-        df = df.filter(F.col(name) == val)
-        if name == "category":
-            category = val
-        elif name == "indicator":
-            indicator = val
-        else:
-            source = val
+        df = df.filter(F.col(name).isNotNull() if val is None else F.col(name) == val)
+    row = df.groupBy(*SERIES).agg(F.max("year").alias("year")).orderBy(*SERIES).first()
+    if row is None:
+        return category, indicator, source, year
     if year is None:
-        year = df.agg(F.max("year")).first()[0]
-    return category, indicator, source, year
+        year = row["year"]
+    return row["category"], row["indicator"], row["source"], year
 
 
 def filter_years(spark: SparkSession, base_dir: str, years=(1990, 2000, 2010, 2020)) -> DataFrame:
