@@ -46,6 +46,67 @@ FROM code_entries GROUP BY kind, country
 """
 
 
+# Current rows and the latest usable manual entry of each kind (DuckDB dialect).
+ENTRIES_SQL = r"""
+WITH latest_landing AS (
+  SELECT file_name, max(landed_at) AS landed_at FROM series_files GROUP BY file_name
+), cur AS (
+  SELECT s.* FROM series_files s JOIN latest_landing l
+    ON s.file_name = l.file_name AND s.landed_at = l.landed_at
+), usable AS (
+  SELECT kind, country, regexp_replace(country_code, '^\s+|\s+$', '', 'g') AS code, entered_at, entry_id
+  FROM code_entries WHERE regexp_replace(country_code, '^\s+|\s+$', '', 'g') <> ''
+), ov AS (
+  SELECT country, arg_max(upper(code), (entered_at, entry_id)) AS code FROM usable WHERE kind = 'override' GROUP BY country
+), ans AS (
+  SELECT country, arg_max(upper(code), (entered_at, entry_id)) AS code FROM usable WHERE kind = 'answer' GROUP BY country
+), corr AS (
+  SELECT country, arg_max(code, (entered_at, entry_id)) AS code FROM usable WHERE kind = 'correction' GROUP BY country
+), lk AS (
+  SELECT CASE WHEN length(country) >= 2 AND starts_with(country, '"') AND ends_with(country, '"')
+              THEN substr(country, 2, length(country) - 2) ELSE country END AS country, min(alpha2) AS code
+  FROM code_lookup GROUP BY 1
+)
+"""
+
+OVERRIDE_CODES_SQL = ENTRIES_SQL + """
+SELECT c.file_name, c.year, c.country, c.value, coalesce(ov.code, c.country_code) AS country_code,
+       ov.code IS NOT NULL AS overridden
+FROM cur c LEFT JOIN ov ON c.country = ov.country
+"""
+
+UNCODED_REPORT_SQL = ENTRIES_SQL + r"""
+SELECT DISTINCT c.country FROM cur c LEFT JOIN ov ON c.country = ov.country
+WHERE c.country IS NOT NULL
+  AND regexp_replace(coalesce(coalesce(ov.code, c.country_code), ''), '^\s+|\s+$', '', 'g') = ''
+ORDER BY c.country
+"""
+
+PATCH_MISSING_CODES_SQL = ENTRIES_SQL + r"""
+, needing AS (
+  SELECT DISTINCT file_name, country FROM cur
+  WHERE regexp_replace(coalesce(country_code, ''), '^\s+|\s+$', '', 'g') = ''
+), patches AS (
+  SELECT n.file_name, n.country, corr.code FROM needing n JOIN corr ON n.country = corr.country
+)
+SELECT c.file_name, c.year, c.country, c.value, coalesce(p.code, c.country_code) AS country_code,
+       p.code IS NOT NULL AS patched
+FROM cur c LEFT JOIN patches p ON c.file_name = p.file_name AND c.country = p.country
+"""
+
+RESOLVE_MISSING_CODES_SQL = ENTRIES_SQL + r"""
+, names AS (
+  SELECT DISTINCT country FROM series_files
+  WHERE country IS NOT NULL AND regexp_replace(coalesce(country_code, ''), '^\s+|\s+$', '', 'g') = ''
+)
+SELECT n.country, coalesce(ov.code, lk.code, ans.code) AS country_code,
+       CASE WHEN ov.code IS NOT NULL THEN 'override' WHEN lk.code IS NOT NULL THEN 'lookup'
+            WHEN ans.code IS NOT NULL THEN 'answer' END AS how
+FROM names n LEFT JOIN ov ON n.country = ov.country LEFT JOIN lk ON n.country = lk.country
+LEFT JOIN ans ON n.country = ans.country
+"""
+
+
 def override_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rows with the manual override map applied (an override wins)."""
     rows = _current(spark, base_dir).select("file_name", "year", "country", "value", "country_code")

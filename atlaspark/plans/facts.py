@@ -21,6 +21,9 @@ from atlaspark.sources.tables import load
 
 FACT_COLUMNS = ["file_name", "year", "country", "value", "unit", "category", "indicator", "source", "country_code"]
 REQUIRED = ["year", "value", "country_code"]
+# Running totals follow year, then name, then value (nulls last); the other
+# columns only break ties between otherwise equal rows, for repeatable output.
+TIE_ORDER = ["year", "country", "value", "unit", "category", "indicator", "source"]
 
 
 def latest_landings(series: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def consolidate(series: DataFrame, keep_landing: bool = False) -> tuple[DataFram
     cum = running_total(
         "value",
         ["file_name", "country_code"],
-        [F.col(c).asc_nulls_last() for c in ["year", "country", "value", "unit"]],
+        [F.col(c).asc_nulls_last() for c in TIE_ORDER],
         mask=F.col("country_code").isNotNull(),
     )
     rows = rows.withColumn("_cum", cum)
@@ -70,6 +73,54 @@ def consolidate(series: DataFrame, keep_landing: bool = False) -> tuple[DataFram
     return facts, skipped
 
 
+# The consolidated fact table as SQL over the landed tables (DuckDB dialect).
+CONSOLIDATED_SQL = r"""
+WITH per_landing AS (
+  SELECT file_name, landed_at, count(year) AS n_year,
+         count(CASE WHEN NOT isnan(value) THEN value END) AS n_value,
+         count(nullif(upper(regexp_replace(country_code, '^\s+|\s+$', '', 'g')), '')) AS n_code
+  FROM series_files GROUP BY file_name, landed_at
+), latest AS (
+  SELECT file_name, max(landed_at) AS landed_at, arg_max(n_year > 0 AND n_value > 0 AND n_code > 0, landed_at) AS ok
+  FROM per_landing GROUP BY file_name
+), cf_rows AS (
+  SELECT s.file_name, s.year, s.country, CASE WHEN isnan(s.value) THEN NULL ELSE s.value END AS value,
+         s.unit, s.category, s.indicator, s.source,
+         nullif(upper(regexp_replace(s.country_code, '^\s+|\s+$', '', 'g')), '') AS country_code
+  FROM series_files s JOIN latest l ON s.file_name = l.file_name AND s.landed_at = l.landed_at
+  WHERE l.ok AND s.year IS NOT NULL
+), consolidated AS (
+  SELECT file_name, year, country, value, unit, category, indicator, source, country_code, 'Annual' AS type
+  FROM cf_rows
+  UNION ALL
+  SELECT file_name, year, country,
+         CASE WHEN value IS NOT NULL AND country_code IS NOT NULL THEN sum(value) OVER (
+           PARTITION BY file_name, country_code
+           ORDER BY year, country NULLS LAST, value NULLS LAST, unit NULLS LAST, category NULLS LAST,
+                    indicator NULLS LAST, source NULLS LAST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END,
+         unit, category, indicator, source, country_code, 'Cumulative'
+  FROM cf_rows
+)
+"""
+
+CONSOLIDATE_SERIES_FOLDER_SQL = CONSOLIDATED_SQL + "SELECT * FROM consolidated"
+
+DUPLICATE_FACT_KEYS_SQL = CONSOLIDATED_SQL + """
+SELECT category, indicator, source, type, year, country_code,
+       count(*) AS rows, count(DISTINCT value) AS values, count(DISTINCT file_name) AS files
+FROM consolidated GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNIT_LABELS_SQL = CONSOLIDATED_SQL + """
+SELECT DISTINCT unit, type,
+       CASE WHEN unit IS NULL THEN '' WHEN type = 'Annual' THEN unit || '/year' ELSE unit END AS label
+FROM consolidated
+"""
+
+FILTER_YEARS_SQL = CONSOLIDATED_SQL + "SELECT * FROM consolidated WHERE year IN (1990, 2000, 2010, 2020)"
+
+
 def consolidated_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     facts, _ = consolidate(load(spark, base_dir, "series_files"))
     return facts

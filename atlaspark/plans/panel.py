@@ -99,3 +99,88 @@ def page_error_report(spark: SparkSession, base_dir: str, out_dir: str | None =
         F.coalesce(F.col("last_ok") > F.col("fetched_at"), F.lit(False)).alias("refetched"),
     )
     return published(spark, report, "page_error_report", out_dir)
+
+
+# Records of counted pages, as SQL over the landed pages (DuckDB dialect).
+PAGE_RECORDS_SQL = r"""
+WITH counted AS (
+  SELECT page_id, measure, fetched_at, json_extract(body, '$[1]') AS recs
+  FROM indicator_pages
+  WHERE CASE WHEN json_valid(body) THEN json_type(body, '$[1]') END = 'ARRAY'
+), unnested AS (
+  SELECT page_id, measure, fetched_at,
+         unnest(from_json(recs, '["JSON"]')) AS rec,
+         unnest(range(CAST(json_array_length(recs) AS BIGINT))) AS position
+  FROM counted
+), records AS (
+  SELECT page_id, CAST(position AS INTEGER) AS position, measure,
+         json_extract_string(rec, '$.country.id') AS country_code,
+         json_extract_string(rec, '$.country.value') AS country,
+         CAST(trunc(TRY_CAST(json_extract_string(rec, '$.date') AS DOUBLE)) AS INTEGER) AS year,
+         TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE) AS value,
+         fetched_at
+  FROM unnested
+)
+"""
+
+FLATTEN_INDICATOR_PAGES_SQL = PAGE_RECORDS_SQL + """
+SELECT page_id, position, measure, country_code, country, year, value FROM records
+"""
+
+ENTITY_UNIVERSE_SQL = PAGE_RECORDS_SQL + """
+SELECT DISTINCT country_code, country FROM records WHERE country_code IS NOT NULL
+"""
+
+DENSE_GRID_SQL = PAGE_RECORDS_SQL + """
+, entities AS (SELECT country_code, min(country) AS country FROM records WHERE country_code IS NOT NULL GROUP BY 1)
+SELECT e.country_code, CAST(y.year AS INTEGER) AS year, e.country FROM entities e, range(1850, 2026) y(year)
+"""
+
+PANEL_SQL = PAGE_RECORDS_SQL + """
+, latest AS (
+  SELECT measure, country_code, year, arg_max({'v': value}, (fetched_at, page_id, position)).v AS value
+  FROM records WHERE country_code IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+), entities AS (
+  SELECT country_code, min(country) AS country FROM records WHERE country_code IS NOT NULL GROUP BY 1
+), grid AS (
+  SELECT e.country_code, CAST(y.year AS INTEGER) AS year, e.country FROM entities e, range(1850, 2026) y(year)
+), wide AS (
+  SELECT g.country_code, g.year, g.country,
+    max(CASE WHEN measure = 'population_total' THEN value END) AS population_total,
+    max(CASE WHEN measure = 'gdp_current_usd' THEN value END) AS gdp_current_usd,
+    max(CASE WHEN measure = 'gdp_percapita_current_usd' THEN value END) AS gdp_percapita_current_usd,
+    max(CASE WHEN measure = 'gdp_ppp_current_intl' THEN value END) AS gdp_ppp_current_intl,
+    max(CASE WHEN measure = 'gdp_percapita_ppp_current_intl' THEN value END) AS gdp_percapita_ppp_current_intl,
+    max(CASE WHEN measure = 'area_km2' THEN value END) AS area_km2
+  FROM grid g LEFT JOIN latest l ON g.country_code = l.country_code AND g.year = l.year
+  GROUP BY g.country_code, g.year, g.country
+), panel AS (
+  SELECT *,
+    population_total IS NULL AS missing_population_total,
+    gdp_current_usd IS NULL AS missing_gdp_current_usd,
+    gdp_percapita_current_usd IS NULL AS missing_gdp_percapita_current_usd,
+    gdp_ppp_current_intl IS NULL AS missing_gdp_ppp_current_intl,
+    gdp_percapita_ppp_current_intl IS NULL AS missing_gdp_percapita_ppp_current_intl,
+    area_km2 IS NULL AS missing_area_km2,
+    gdp_current_usd / nullif(population_total, 0) AS gdp_percapita,
+    gdp_ppp_current_intl / nullif(population_total, 0) AS gdp_ppp_percapita,
+    population_total / nullif(area_km2, 0) AS population_density
+  FROM wide
+)
+"""
+
+BUILD_COVARIATE_PANEL_SQL = PANEL_SQL + "SELECT * FROM panel"
+
+PANEL_GAP_REPORT_SQL = PANEL_SQL + """
+, long AS (
+  UNPIVOT (SELECT year, missing_population_total AS population_total, missing_gdp_current_usd AS gdp_current_usd,
+                  missing_gdp_percapita_current_usd AS gdp_percapita_current_usd,
+                  missing_gdp_ppp_current_intl AS gdp_ppp_current_intl,
+                  missing_gdp_percapita_ppp_current_intl AS gdp_percapita_ppp_current_intl,
+                  missing_area_km2 AS area_km2 FROM panel)
+  ON COLUMNS(* EXCLUDE (year)) INTO NAME measure VALUE missing
+)
+SELECT measure, year, count(*) AS entities, count(*) FILTER (WHERE missing) AS missing,
+       count(*) FILTER (WHERE missing) / count(*) AS share
+FROM long GROUP BY measure, year
+"""

@@ -183,7 +183,7 @@ def cumulative_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     cum = running_total(
         "value",
         [*SERIES, "country_code"],
-        [F.col(c).asc_nulls_last() for c in ["year", "country", "value", "unit"]],
+        [F.col(c).asc_nulls_last() for c in ["year", "country", "value", "unit", "file_name"]],
     )
     return f.select(*SERIES, "country_code", "year", "country", "value", cum.alias("cumulative"))
 
@@ -192,7 +192,7 @@ CUMULATIVE_SUM_SQL = FACTS_SQL + """
 SELECT category, indicator, source, country_code, year, country, value,
        CASE WHEN value IS NOT NULL THEN sum(value) OVER (
          PARTITION BY category, indicator, source, country_code
-         ORDER BY year, country NULLS LAST, value NULLS LAST, unit NULLS LAST
+         ORDER BY year, country NULLS LAST, value NULLS LAST, unit NULLS LAST, file_name NULLS LAST
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumulative
 FROM facts
 """
