@@ -142,9 +142,14 @@ def normalized_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_normalized_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consolidated facts joined to the covariate panel with seven normalized
-    values and their units, written as a table."""
-    df = normalized_facts(spark, base_dir).sortWithinPartitions(*SERIES, "type", "year")
-    return published(spark, df, "build_normalized_facts", out_dir)
+    values and their units, written as a table partitioned by type and
+    sorted by slice, so map requests prune to the files and row groups of
+    their slice."""
+    df = normalized_facts(spark, base_dir)
+    # Range partitioning splits a large series across files by year, and
+    # leaves every file sorted by slice.
+    df = df.repartitionByRange("type", *SERIES, "year").sortWithinPartitions("type", *SERIES, "year")
+    return published(spark, df, "build_normalized_facts", out_dir, partition_by=["type"])
 
 
 def filter_slice(
