@@ -126,6 +126,26 @@ def consolidated_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts
 
 
+def series_facts(series: DataFrame, category: str, indicator: str, source: str) -> DataFrame:
+    """Consolidated facts of only the files holding rows of one series.
+
+    Facts of a file depend on that file alone, so restricting the input to
+    those files (a semi-join on a small list) gives the same facts for the
+    series while reading and sorting only its files."""
+    files = series.filter(
+        (F.col("category") == category) & (F.col("indicator") == indicator) & (F.col("source") == source)
+    ).select("file_name").distinct()
+    facts, _ = consolidate(series.join(files, "file_name", "left_semi"))
+    return facts
+
+
+def fact_rows(series: DataFrame) -> DataFrame:
+    """Rows that become facts (current landing of complete files, with a
+    year), before running totals: enough to list slices."""
+    keep = latest_landings(series).filter("complete").select("file_name", "landed_at")
+    return series.join(keep, ["file_name", "landed_at"], "left_semi").filter(F.col("year").isNotNull())
+
+
 def consolidate_series_folder(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the consolidated fact table (sorted by slice so row-group
     statistics prune slice lookups) and a report of skipped files."""
@@ -164,8 +184,9 @@ def filter_slice(
 ) -> DataFrame:
     """Facts of one slice (exact, case-sensitive), optionally one entity.
     Unset series parts default to the first slice in sort order."""
-    facts = consolidated_facts(spark, base_dir)
-    category, indicator, source, year = default_slice(facts, category, indicator, source, type, year)
+    series = load(spark, base_dir, "series_files")
+    category, indicator, source, year = default_slice(fact_rows(series), category, indicator, source, type, year)
+    facts = series_facts(series, category, indicator, source)
     cond = (
         (F.col("category") == category)
         & (F.col("indicator") == indicator)
@@ -185,7 +206,7 @@ def default_slice(facts: DataFrame, category, indicator, source, type_, year):
     read on the driver."""
     if None not in (category, indicator, source, year):
         return category, indicator, source, year
-    df = facts.filter(F.col("type") == type_)
+    df = facts.filter(F.col("type") == type_) if "type" in facts.columns else facts
     for name, val in (("category", category), ("indicator", indicator), ("source", source)):
         df = df.filter(F.col(name).isNotNull() if val is None else F.col(name) == val)
     row = df.groupBy(*SERIES).agg(F.max("year").alias("year")).orderBy(*SERIES).first()
