@@ -23,6 +23,8 @@ def parse_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_geometry(load(spark, base_dir, "boundaries"))
 
 
-def simplify_boundaries(spark: SparkSession, base_dir: str, tolerance: float = 0.1, out_dir: str | None = None) -> DataFrame:
+def simplify_boundaries(
+    spark: SparkSession, base_dir: str, tolerance: float = 0.1, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Douglas-Peucker simplification of every polygon ring, written as a table."""
-    return published(spark, simplify(load(spark, base_dir, "boundaries"), tolerance), "simplify_boundaries", out_dir)
+    return published(spark, simplify(load(spark, base_dir, "boundaries"), tolerance), "simplify_boundaries", out_dir, overwrite=overwrite)

@@ -206,7 +206,9 @@ def unit_consistency_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def convert_series_units(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def convert_series_units(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Apply per-series unit rules to current rows and write the converted
     series beside the input.  Rules match on the current unit and the input
     is never rewritten, so a rerun cannot convert twice."""
@@ -224,4 +226,4 @@ def convert_series_units(spark: SparkSession, base_dir: str, out_dir: str | None
         F.when(hit, F.col("r.to_unit")).otherwise(F.col("unit")).alias("unit"),
         *SERIES, "country_code", F.col("r.rule_id").alias("rule_id"),
     )
-    return published(spark, out, "convert_series_units", out_dir)
+    return published(spark, out, "convert_series_units", out_dir, overwrite=overwrite)

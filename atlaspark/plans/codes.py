@@ -114,13 +114,15 @@ def override_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("file_name", "year", "country", "value", "country_code", "overridden")
 
 
-def patch_missing_codes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def patch_missing_codes(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Fill missing codes from corrections, for every row of the name in that
     file, and write the patched series."""
     rows = _current(spark, base_dir).select("file_name", "year", "country", "value", "country_code")
     out = apply_patches(rows, load(spark, base_dir, "code_entries"))
     out = out.select("file_name", "year", "country", "value", "country_code", "patched")
-    return published(spark, out, "patch_missing_codes", out_dir)
+    return published(spark, out, "patch_missing_codes", out_dir, overwrite=overwrite)
 
 
 def unresolved_names(series: DataFrame) -> DataFrame:

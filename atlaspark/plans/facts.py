@@ -146,21 +146,25 @@ def fact_rows(series: DataFrame) -> DataFrame:
     return series.join(keep, ["file_name", "landed_at"], "left_semi").filter(F.col("year").isNotNull())
 
 
-def consolidate_series_folder(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def consolidate_series_folder(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Write the consolidated fact table (sorted by slice so row-group
     statistics prune slice lookups) and a report of skipped files."""
     facts, skipped = consolidate(load(spark, base_dir, "series_files"))
     root = out_dir or run_folder(spark, "consolidate_series_folder")
-    write_parquet(skipped, f"{root}/skipped_files")
+    write_parquet(skipped, f"{root}/skipped_files", overwrite=overwrite)
     sorted_facts = facts.sortWithinPartitions(*SERIES, "type", "year")
-    return published(spark, sorted_facts, "consolidate_series_folder", f"{root}/facts")
+    return published(spark, sorted_facts, "consolidate_series_folder", f"{root}/facts", overwrite=overwrite)
 
 
 def normalized_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize(consolidated_facts(spark, base_dir), covariate_panel(spark, base_dir))
 
 
-def build_normalized_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_normalized_facts(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Consolidated facts joined to the covariate panel with seven normalized
     values and their units, written as a table partitioned by type and
     sorted by slice, so map requests prune to the files and row groups of
@@ -169,7 +173,7 @@ def build_normalized_facts(spark: SparkSession, base_dir: str, out_dir: str | No
     # Range partitioning splits a large series across files by year, and
     # leaves every file sorted by slice.
     df = df.repartitionByRange("type", *SERIES, "year").sortWithinPartitions("type", *SERIES, "year")
-    return published(spark, df, "build_normalized_facts", out_dir, partition_by=["type"])
+    return published(spark, df, "build_normalized_facts", out_dir, partition_by=["type"], overwrite=overwrite)
 
 
 def filter_slice(

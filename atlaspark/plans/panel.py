@@ -47,11 +47,13 @@ def covariate_panel(spark: SparkSession, base_dir: str, start: int = 1850, end:
     return assemble_panel(page_records(spark, base_dir), start, end)
 
 
-def build_covariate_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_covariate_panel(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Dense panel with the six measures, missing flags and ratios, written
     sorted by entity and year; error and empty pages add nothing."""
     panel = covariate_panel(spark, base_dir).sortWithinPartitions("country_code", "year")
-    return published(spark, panel, "build_covariate_panel", out_dir)
+    return published(spark, panel, "build_covariate_panel", out_dir, overwrite=overwrite)
 
 
 def panel_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,18 +72,23 @@ def panel_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def export_panel_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the panel as CSV with a header, rows ordered by code then year.
+def export_panel_csv(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Publish the panel as CSV with a header, rows ordered by code then year;
+    ``overwrite`` replaces an existing target folder.
 
     The global sort range-partitions the rows, so part files are in order."""
     panel = covariate_panel(spark, base_dir)
     path = out_dir or run_folder(spark, "export_panel_csv")
-    write_csv(panel.orderBy("country_code", "year"), path)
+    write_csv(panel.orderBy("country_code", "year"), path, overwrite)
     back = spark.read.schema(panel.schema).option("header", True).option("escape", '"').csv(path)
     return back.orderBy("country_code", "year")
 
 
-def page_error_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def page_error_report(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Pages that carry no records, with the reason and whether a later
     fetch of the same measure and page number counted.  Written as a
     quarantine table."""
@@ -98,7 +105,7 @@ def page_error_report(spark: SparkSession, base_dir: str, out_dir: str | None =
         "reason",
         F.coalesce(F.col("last_ok") > F.col("fetched_at"), F.lit(False)).alias("refetched"),
     )
-    return published(spark, report, "page_error_report", out_dir)
+    return published(spark, report, "page_error_report", out_dir, overwrite=overwrite)
 
 
 # Records of counted pages, as SQL over the landed pages (DuckDB dialect).

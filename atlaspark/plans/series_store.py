@@ -16,7 +16,7 @@ from atlaspark.functions.text import nan_to_null, normalize_code
 from atlaspark.session import run_folder
 from atlaspark.sources.series import CANONICAL, SERIES
 from atlaspark.sources.tables import load
-from atlaspark.streaming.store import LandingStore
+from atlaspark.streaming.store import LandingStore, committed
 
 
 def kept_series_rows(rows: DataFrame) -> DataFrame:
@@ -49,14 +49,7 @@ def replace_series(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     )
     root = out_dir or run_folder(spark, "replace_series")
     store = series_store(spark, root, series)
-    done = store.state()
-    next_id = 0 if done is None else max(_versions(spark, store)) + 1
-    store.apply(series, next_id, kept_series_rows)
+    done = committed(spark, store.state_path)
+    store.apply(series, max(done) + 1 if done else 0, kept_series_rows)
     return store.read().select(*CANONICAL)
 
-
-def _versions(spark, store: LandingStore) -> list[int]:
-    from atlaspark.streaming.store import committed_versions
-
-    return committed_versions(spark, store.state_path)
-

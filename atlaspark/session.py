@@ -41,19 +41,14 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and streaming checkpoints.
-
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local test session) is a folder chosen and registered here.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job outputs and streaming checkpoints: the
+    session's ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    On a cluster it must be shared storage; the library never picks one."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="atlaspark-")
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(
+            "no work folder: set spark.checkpoint.dir (shared storage) or pass out_dir to the job"
+        )
     return root.rstrip("/")
 
 

@@ -16,7 +16,7 @@ from atlaspark.plans.series_store import kept_series_rows, series_store
 from atlaspark.session import run_folder
 from atlaspark.sources.series import CANONICAL
 from atlaspark.sources.tables import load
-from atlaspark.streaming.store import committed_versions, run_available, stream_source
+from atlaspark.streaming.store import committed, latest_before, new_attempt, run_available, stream_source
 
 PAGE_KEY = ["measure", "country_code", "year"]
 PAGE_ORDER = ["fetched_at", "page_id", "position"]
@@ -65,10 +65,12 @@ def stream_indicator_pages(spark: SparkSession, base_dir: str, out_dir: str | No
     values_path, errors_path = f"{root}/values", f"{root}/errors"
 
     def previous(path: str, batch_id: int):
-        versions = [v for v in committed_versions(spark, path) if v < batch_id]
-        return spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
+        folder = latest_before(spark, path, batch_id)
+        return None if folder is None else spark.read.parquet(folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in committed(spark, values_path):
+            return
         latest = _latest_records(flatten_pages(batch))
         errors = batch.filter(~page_counts("body")).groupBy("measure").agg(F.count(F.lit(1)).alias("errors"))
         prev_values, prev_errors = previous(values_path, batch_id), previous(errors_path, batch_id)
@@ -76,20 +78,22 @@ def stream_indicator_pages(spark: SparkSession, base_dir: str, out_dir: str | No
             latest = _latest_records(prev_values.unionByName(latest))
         if prev_errors is not None:
             errors = prev_errors.unionByName(errors).groupBy("measure").agg(F.sum("errors").alias("errors"))
-        errors.write.mode("overwrite").parquet(f"{errors_path}/v={batch_id}")
+        attempt = new_attempt(batch_id)
+        errors.write.mode("errorifexists").parquet(f"{errors_path}/{attempt}")
         # Values are written last: their commit marker commits the batch.
-        latest.write.mode("overwrite").parquet(f"{values_path}/v={batch_id}")
+        latest.write.mode("errorifexists").parquet(f"{values_path}/{attempt}")
 
     src = stream_source(spark, base_dir, "indicator_pages", pages.schema)
     run_available(src, handle, f"{root}/_checkpoint")
-    versions = committed_versions(spark, values_path)
-    if not versions:
-        return _latest_records(flatten_pages(pages.limit(0))).drop("page_id", "position")
-    values = spark.read.parquet(f"{values_path}/v={versions[-1]}")
+    folder = latest_before(spark, values_path)
+    if folder is None:
+        return _latest_records(flatten_pages(pages.limit(0))).select(*PAGE_KEY, "country", "value", "fetched_at")
+    values = spark.read.parquet(folder)
     return values.select(*PAGE_KEY, "country", "value", "fetched_at")
 
 
 def page_error_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Error bodies per measure counted by :func:`stream_indicator_pages`."""
-    versions = committed_versions(spark, f"{out_dir}/errors")
-    return spark.read.parquet(f"{out_dir}/errors/v={versions[-1]}")
+    """Error bodies per measure counted by :func:`stream_indicator_pages`:
+    those of the attempt whose values committed last."""
+    done = committed(spark, f"{out_dir}/values")
+    return spark.read.parquet(f"{out_dir}/errors/{done[max(done)]}")

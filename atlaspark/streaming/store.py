@@ -13,11 +13,12 @@ landing.  Everything lives under one folder on shared storage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 LANDING = ["landed_at", "file_name"]
 
@@ -28,24 +29,41 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, path: str, marker: bool = True) -> list[int]:
-    """Batch ids under ``path`` (folders ``v=<id>``) whose write committed;
-    with ``marker`` false, every batch folder present."""
+def committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id → folder name, for the batch folders under ``path`` (named
+    ``v=<id>.<attempt>``) whose write committed (has a ``_SUCCESS`` marker).
+    Should two attempts of one batch both commit, the first name wins."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    found: dict[int, list[str]] = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if not name.startswith("v="):
+        if not name.startswith("v=") or "." not in name:
             continue
-        if not marker or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.setdefault(int(name[2:].split(".")[0]), []).append(name)
+    return {k: sorted(v)[0] for k, v in sorted(found.items())}
+
+
+def new_attempt(batch_id: int) -> str:
+    """A folder name no earlier attempt of the batch can have used."""
+    return f"v={batch_id}.{uuid.uuid4().hex[:12]}"
+
+
+def latest_before(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """Folder of the last committed batch (before ``before``), or None."""
+    done = {k: v for k, v in committed(spark, path).items() if before is None or k < before}
+    return f"{path}/{done[max(done)]}" if done else None
 
 
 class LandingStore:
-    """Current rows per key, replaced whenever a newer landing of the key arrives."""
+    """Current rows per key, replaced whenever a newer landing of the key arrives.
+
+    Every batch attempt writes new folders (``v=<batch>.<attempt>``) and
+    never rewrites or deletes earlier ones: a replayed batch whose snapshot
+    already committed is skipped, and an attempt that died before its
+    snapshot committed is simply never read."""
 
     def __init__(
         self,
@@ -74,16 +92,14 @@ class LandingStore:
 
     def state(self, before: int | None = None) -> DataFrame | None:
         """Current landing per key as of the last committed batch (before ``before``)."""
-        versions = committed_versions(self.spark, self.state_path)
-        if before is not None:
-            versions = [v for v in versions if v < before]
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.state_path}/v={versions[-1]}")
+        path = latest_before(self.spark, self.state_path, before)
+        return None if path is None else self.spark.read.parquet(path)
 
     def apply(self, batch: DataFrame, batch_id: int, rows_fn: Callable[[DataFrame], DataFrame]) -> None:
         """Install the newer landings found in ``batch``; ``rows_fn`` turns the
         raw rows of those landings into stored rows (keeping keys and landing)."""
+        if batch_id in committed(self.spark, self.state_path):
+            return
         landing = F.struct(*LANDING)
         latest = batch.filter(F.col("landed_at").isNotNull()).groupBy(*self.keys).agg(F.max(landing).alias("l"))
         prev = self.state(before=batch_id)
@@ -96,34 +112,26 @@ class LandingStore:
             new_state = latest
         chosen = newer.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
         rows = rows_fn(batch.join(chosen, self.on, "left_semi"))
-        writer = rows.write.mode("overwrite")
+        attempt = new_attempt(batch_id)
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.rows_path}/v={batch_id}")
+        writer.parquet(f"{self.rows_path}/{attempt}")
         # The snapshot is written last: its commit marker commits the batch.
-        new_state.write.mode("overwrite").parquet(f"{self.state_path}/v={batch_id}")
+        new_state.write.mode("errorifexists").parquet(f"{self.state_path}/{attempt}")
 
     def read(self) -> DataFrame:
         """Stored rows of each key's current landing."""
-        versions = committed_versions(self.spark, self.state_path)
+        done = committed(self.spark, self.state_path)
         empty = self.spark.createDataFrame([], self.rows_schema)
-        if not versions:
-            return empty
-        last = versions[-1]
-        state = self.spark.read.parquet(f"{self.state_path}/v={last}")
-        # Rows of a batch are complete once its snapshot committed (it is
-        # written after them), so rows folders need no marker of their own.
-        paths = [
-            f"{self.rows_path}/v={v}"
-            for v in committed_versions(self.spark, self.rows_path, marker=False)
-            if v <= last
-        ]
-        if not paths:
+        if not done:
             return empty
-        schema = StructType([*self.rows_schema.fields, StructField("v", LongType())])
-        rows = (
-            self.spark.read.schema(schema).option("basePath", self.rows_path).parquet(*paths).drop("v")
-        )
+        state = self.spark.read.parquet(f"{self.state_path}/{done[max(done)]}")
+        # Rows of a batch are complete once its snapshot committed (they are
+        # written first), so the snapshot's folder name selects them.
+        paths = [f"{self.rows_path}/{name}" for name in done.values()]
+        schema = StructType([*self.rows_schema.fields, StructField("v", StringType())])
+        rows = self.spark.read.schema(schema).option("basePath", self.rows_path).parquet(*paths).drop("v")
         current = state.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
         return rows.join(current, self.on, "left_semi")
 

@@ -65,3 +65,16 @@ def test_streams_and_refresh_match_batch_and_survive_restart(spark, odd):
     p2 = stream_indicator_pages(spark, odd, out_dir=os.path.join(root, "pages"))
     assert as_multiset(p1.collect()) == as_multiset(p2.collect())
     assert p1.groupBy("measure", "country_code", "year").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_dead_attempt_and_replay_are_ignored(spark):
+    rows = landing("f1", 1, [(2000, "A", 1.0, "aa"), (2001, "A", 2.0, "aa")])
+    df = spark.createDataFrame(rows, COLS)
+    root = tempfile.mkdtemp(prefix="replay-")
+    store = fact_store(spark, root, df)
+    # An attempt that died after writing rows but before its snapshot.
+    facts_of_landings(df).write.parquet(os.path.join(root, "rows", "v=0.deadattempt"))
+    store.apply(df, 0, facts_of_landings)
+    store.apply(df, 0, facts_of_landings)  # replayed after a restart: skipped
+    want, _ = consolidate(df)
+    assert as_multiset(store.read().drop("landed_at").collect()) == as_multiset(want.collect())
