@@ -227,3 +227,48 @@ def convert_series_units(
         *SERIES, "country_code", F.col("r.rule_id").alias("rule_id"),
     )
     return published(spark, out, "convert_series_units", out_dir, overwrite=overwrite)
+
+
+def entity_code_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names that carry more than one code in current rows (codes trimmed and
+    upper-cased, blanks ignored): a wrong override, a typo or two places
+    sharing a name, which silently splits or merges a map's entities."""
+    from atlaspark.functions.text import normalize_code
+
+    cur = current(spark, base_dir).select("country", "file_name", normalize_code("country_code").alias("code"))
+    per = cur.filter(F.col("country").isNotNull() & F.col("code").isNotNull()).groupBy("country", "code").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    grouped = per.groupBy("country").agg(F.array_sort(F.collect_list(F.struct("code", "rows"))).alias("c"))
+    return grouped.filter(F.size("c") >= 2).select(
+        "country", F.col("c.code").alias("codes"), F.col("c.rows").alias("rows")
+    )
+
+
+ENTITY_CODE_CONFLICTS_SQL = CURRENT_SQL + r"""
+, per AS (
+  SELECT country, nullif(upper(regexp_replace(country_code, '^\s+|\s+$', '', 'g')), '') AS code, count(*) AS rows
+  FROM cur GROUP BY ALL
+)
+SELECT country, list(code ORDER BY code) AS codes, list(rows ORDER BY code) AS rows
+FROM per WHERE country IS NOT NULL AND code IS NOT NULL
+GROUP BY country HAVING count(*) >= 2
+"""
+
+
+def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series of the annual facts: first and last year, number of years
+    and entity codes with a value, rows, and rows lacking a value or code."""
+    from atlaspark.plans.facts import consolidated_facts
+
+    annual = consolidated_facts(spark, base_dir).filter(F.col("type") == "Annual")
+    has = F.col("value").isNotNull()
+    return annual.groupBy(*SERIES).agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_distinct(F.when(has, F.col("year"))).alias("years"),
+        F.count_distinct(F.when(has, F.col("country_code"))).alias("entities"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~has).alias("missing_values"),
+        F.count_if(F.col("country_code").isNull()).alias("missing_codes"),
+    )

@@ -118,6 +118,15 @@ SELECT DISTINCT unit, type,
 FROM consolidated
 """
 
+SERIES_COVERAGE_SQL = CONSOLIDATED_SQL + """
+SELECT category, indicator, source, min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN year END) AS years,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN country_code END) AS entities,
+       count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS missing_values,
+       count(*) FILTER (WHERE country_code IS NULL) AS missing_codes
+FROM consolidated WHERE type = 'Annual' GROUP BY ALL
+"""
+
 FILTER_YEARS_SQL = CONSOLIDATED_SQL + "SELECT * FROM consolidated WHERE year IN (1990, 2000, 2010, 2020)"
 
 
