@@ -14,7 +14,7 @@ from atlaspark.functions.labels import even_ticks, scientific_label, symlog, tic
 from atlaspark.operators.ranges import RangeMode, bounds, spans_zero, value_stats, zero_position as zero_pos
 from atlaspark.operators.scales import check_scale, magnitude
 from atlaspark.operators.windows import average_rank as rank_within, running_total
-from atlaspark.sources.series import SERIES, SLICE, clean_facts
+from atlaspark.sources.series import SERIES, SLICE, clean_facts, join_on
 from atlaspark.sources.tables import load
 
 # Facts of current rows, as SQL over the landed tables (DuckDB dialect).
@@ -223,13 +223,31 @@ def magnitude_scale(spark: SparkSession, base_dir: str, mode: str = "raw", scale
     slice's larger bound magnitude reaches it, with the unit prefixed."""
     stats = magnitude_stats(spark, base_dir, mode, scale)
     f = facts(spark, base_dir).select(*SLICE, "country_code", "value")
-    out = f.join(stats, SLICE, "left")
+    out = join_on(f, stats, SLICE, "left")
     return out.select(
         *SLICE, "country_code", "value", (F.col("value") / F.col("m")).alias("z"),
         "m", "prefix", "zmin", "zmax", "unit",
     )
 
 
+MAGNITUDE_SCALE_SQL = FACTS_SQL + """
+, st AS (
+  SELECT category, indicator, source, year, min(value) AS lo, max(value) AS hi, min(unit) AS unit,
+         greatest(abs(min(value)), abs(max(value))) AS b
+  FROM facts GROUP BY ALL
+), mm AS (
+  SELECT *, CASE WHEN b >= 1e9 THEN 1e9 WHEN b >= 1e6 THEN 1e6 WHEN b >= 1e3 THEN 1e3 ELSE 1.0 END AS m,
+         CASE WHEN b >= 1e9 THEN 'G' WHEN b >= 1e6 THEN 'M' WHEN b >= 1e3 THEN 'k' ELSE '' END AS prefix
+  FROM st
+)
+SELECT f.category, f.indicator, f.source, f.year, f.country_code, f.value, f.value / mm.m AS z, mm.m, mm.prefix,
+       mm.lo / mm.m AS zmin, mm.hi / mm.m AS zmax, mm.prefix || mm.unit AS unit
+FROM facts f JOIN mm
+  ON f.category IS NOT DISTINCT FROM mm.category AND f.indicator IS NOT DISTINCT FROM mm.indicator
+ AND f.source IS NOT DISTINCT FROM mm.source AND f.year = mm.year
+"""
+
+
 def scale_ticks(spark: SparkSession, base_dir: str, mode: str = "raw", scale: str = "relative") -> DataFrame:
     """Nine colour-bar ticks per slice; symmetric around zero for 'absolute'."""
     stats = magnitude_stats(spark, base_dir, mode, scale)

@@ -57,3 +57,14 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     for c in ["country", "unit", "category", "indicator", "source", "country_code"]:
         cond = cond & not_blank(c)
     return out.filter(cond)
+
+
+def join_on(left: DataFrame, right: DataFrame, cols, how: str = "inner") -> DataFrame:
+    """Join on columns where a null matches a null (grouping keys such as a
+    series or slice may hold nulls), keeping one copy of each column."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
