@@ -1,10 +1,7 @@
 """Per-slice value ranges: raw, quantile and scaled bounds.
 
-All statistics come from a two-level aggregation.  The first level counts
-each distinct value per group (map-side partial aggregation shrinks a hot
-group to its distinct values before any shuffle); the second level derives
-minimum, maximum, exact weighted quantiles, the multiplicity of the extreme
-values (which gives the rank bounds) and the smallest unit.
+Every statistic is an aggregate that combines map-side, so a hot slice is
+reduced on each partition before it is shuffled.
 """
 
 from __future__ import annotations
@@ -46,33 +43,46 @@ def value_stats(
     value: str = "value",
     unit: str | None = None,
     mode: RangeMode | None = None,
-    approx_accuracy: int | None = None,
+    extremes: bool = False,
 ) -> DataFrame:
-    """One row per group with ``vmin, vmax, n, cnt_min, cnt_max`` and, as
-    asked, ``unit`` (smallest non-null), ``qlo, qhi`` (quantiles of ``mode``)."""
+    """One row per group with ``vmin, vmax, n`` and, as asked, ``unit``
+    (smallest non-null), ``qlo, qhi`` (exact quantiles of ``mode``) and
+    ``cnt_min, cnt_max`` (how many rows hold the extreme values, which give
+    the rank bounds).
+
+    All aggregates combine map-side (the exact percentile keeps a count per
+    distinct value).  Extreme counts take a first level that counts each
+    distinct value, so a hot group is reduced before it is shuffled."""
     keys = list(keys)
-    first = [F.count(F.lit(1)).alias("_cnt")]
-    if unit:
-        first.append(F.min(unit).alias("_unit"))
-    counted = df.groupBy(*keys, value).agg(*first)
     v = F.col(value)
-    second = [
-        F.min(v).alias("vmin"),
-        F.max(v).alias("vmax"),
-        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("_cnt"))), F.lit(0)).cast("long").alias("n"),
-        F.min_by("_cnt", v).alias("cnt_min"),
-        F.max_by("_cnt", v).alias("cnt_max"),
-    ]
-    if unit:
-        second.append(F.min("_unit").alias("unit"))
+    if extremes:
+        first = [F.count(F.lit(1)).alias("_cnt")]
+        if unit:
+            first.append(F.min(unit).alias("_unit"))
+        counted = df.groupBy(*keys, value).agg(*first)
+        weight = F.col("_cnt")
+        aggs = [
+            F.min(v).alias("vmin"),
+            F.max(v).alias("vmax"),
+            F.coalesce(F.sum(F.when(v.isNotNull(), weight)), F.lit(0)).cast("long").alias("n"),
+            F.min_by("_cnt", v).alias("cnt_min"),
+            F.max_by("_cnt", v).alias("cnt_max"),
+        ]
+        if unit:
+            aggs.append(F.min("_unit").alias("unit"))
+        source = counted
+    else:
+        weight = None
+        aggs = [F.min(v).alias("vmin"), F.max(v).alias("vmax"), F.count(v).alias("n")]
+        if unit:
+            aggs.append(F.min(unit).alias("unit"))
+        source = df
     if mode is not None and mode.kind == "quantile":
         p = mode.param
-        if approx_accuracy:
-            # Approximate quantiles need the raw rows; no weights are taken.
-            raise ValueError("use approx_quantile_stats for approximate bounds")
-        q = F.percentile(v, F.array(F.lit(p), F.lit(1.0 - p)), F.col("_cnt"))
-        second.append(q.alias("_q"))
-    out = counted.groupBy(*keys).agg(*second)
+        pct = F.array(F.lit(p), F.lit(1.0 - p))
+        q = F.percentile(v, pct, weight) if weight is not None else F.percentile(v, pct)
+        aggs.append(q.alias("_q"))
+    out = source.groupBy(*keys).agg(*aggs)
     if mode is not None and mode.kind == "quantile":
         out = out.withColumn("qlo", F.col("_q")[0]).withColumn("qhi", F.col("_q")[1]).drop("_q")
     return out

@@ -69,7 +69,13 @@ def layer_stats(
     """One row per layer group: ``no_data, zmin, zmax, unit, ticks, tick_labels``
     plus the helpers ``m`` and ``n``.  ``type_value`` decides the '/year' suffix."""
     check_scale(scale)
-    stats = value_stats(rows, keys, value=value, unit=unit, mode=mode)
+    stats = value_stats(rows, keys, value=value, unit=unit, mode=mode, extremes=scale == "rank")
+    return finish_layer(stats, keys, scale, mode, type_value)
+
+
+def finish_layer(stats: DataFrame, keys: Sequence[str], scale: str, mode: RangeMode, type_value: Column) -> DataFrame:
+    """Bounds, unit, ticks and labels from per-group statistics (``vmin, vmax,
+    n, unit`` and, as the scale and mode need, ``qlo, qhi, cnt_min, cnt_max``)."""
     out = scaled_bounds(stats, scale, mode)
     no_data = F.col("n") == 0
     shown_unit = F.concat(F.col("prefix"), F.col("unit")) if scale in ("absolute", "relative") else F.col("unit")

@@ -44,3 +44,16 @@ def test_series_restriction_is_exact(spark, odd):
         a = series_facts(series, c, i, s).filter(cond).collect()
         b = everything.filter(cond).collect()
         assert as_multiset(a) == as_multiset(b)
+
+
+@pytest.mark.parametrize("scale,mode", [("absolute", "q0.05"), ("rank", "raw")])
+def test_slice_scales_all_agree_with_map_layer(spark, sf001, scale, mode):
+    everything = maps.slice_scales_all(spark, sf001, scale, mode)
+    keys = ["category", "indicator", "source", "type", "year", "normalization"]
+    picks = everything.filter("not no_data").select(*keys).orderBy(*keys).limit(2).collect()
+    picks += everything.filter("no_data").select(*keys).orderBy(*keys).limit(1).collect()
+    for p in picks:
+        mine = everything.filter(" and ".join(f"{k} = '{getattr(p, k)}'" if k != "year" else f"year = {p.year}" for k in keys))
+        layer = maps.map_layer(spark, sf001, p.category, p.indicator, p.source, p.type, p.year, scale, mode, p.normalization)
+        cols = ["zmin", "zmax", "unit", "no_data", "ticks", "tick_labels"]
+        assert as_multiset(mine.select(*cols).collect()) == as_multiset(layer.select(*cols).distinct().collect())
