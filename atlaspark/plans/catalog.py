@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.functions.text import is_blank, slug_part
-from atlaspark.session import run_folder
-from atlaspark.sources.series import CANONICAL, SERIES, complete_rows, current_rows
-from atlaspark.sources.sinks import published, write_parquet
+from atlaspark.sources.series import SERIES, complete_rows, current_rows
+from atlaspark.sources.sinks import published
 from atlaspark.sources.tables import load
 
 # Current rows of each landed file, as SQL (DuckDB dialect).

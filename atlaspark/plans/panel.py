@@ -15,7 +15,7 @@ from atlaspark.operators.panel import (
     page_problem,
 )
 from atlaspark.session import run_folder
-from atlaspark.sources.sinks import published, write_csv, write_parquet
+from atlaspark.sources.sinks import published, write_csv
 from atlaspark.sources.tables import load
 
 

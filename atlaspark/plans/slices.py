@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from atlaspark.functions.labels import even_ticks, scientific_label, symlog, tick_labels as label_ticks
 from atlaspark.operators.ranges import RangeMode, bounds, spans_zero, value_stats, zero_position as zero_pos
-from atlaspark.operators.scales import check_scale, magnitude
+from atlaspark.operators.scales import magnitude
 from atlaspark.operators.windows import average_rank as rank_within, running_total
 from atlaspark.sources.series import SERIES, SLICE, clean_facts, join_on
 from atlaspark.sources.tables import load
@@ -292,6 +292,3 @@ def slice_coverage_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01)
         F.approx_count_distinct(reporting, rsd).alias("entities"), F.count(F.lit(1)).alias("rows")
     )
 
-
-def layer_unit_check(scale: str) -> str:
-    return check_scale(scale)

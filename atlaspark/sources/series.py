@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atlaspark.functions.text import is_blank, nan_to_null, normalize_code, not_blank
+from atlaspark.functions.text import nan_to_null, normalize_code, not_blank
 
 SERIES = ["category", "indicator", "source"]
 SLICE = SERIES + ["year"]
@@ -44,10 +44,6 @@ def data_names(series: DataFrame) -> DataFrame:
     return series.select("country").filter(not_blank("country")).distinct()
 
 
-def missing_code(c="country_code"):
-    return is_blank(c)
-
-
 def complete_rows(rows: DataFrame) -> DataFrame:
     """The eight canonical columns, dropping rows with a null, NaN or blank field."""
     out = rows.select(*CANONICAL)

@@ -1,7 +1,6 @@
 """Column expressions on small hand-made inputs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from atlaspark.functions.labels import fixed2_text, scientific_text, symlog, tick_text, unit_label
 from atlaspark.functions.text import normalize_code, parse_number, parse_year, slug_part, strip_outer_quotes
