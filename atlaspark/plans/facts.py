@@ -54,9 +54,14 @@ def consolidate(series: DataFrame, keep_landing: bool = False) -> tuple[DataFram
         .withColumn("country_code", normalize_code("country_code"))
         .withColumn("value", nan_to_null("value"))
     )
+    # Rows without a code get no running total, so they need not share one
+    # window partition: a hash of the row spreads them (a file with many
+    # uncoded rows would otherwise form a single hot partition).
+    spread = F.when(F.col("country_code").isNull(), F.xxhash64(*TIE_ORDER, "file_name"))
+    rows = rows.withColumn("_spread", spread)
     cum = running_total(
         "value",
-        ["file_name", "country_code"],
+        ["file_name", "country_code", "_spread"],
         [F.col(c).asc_nulls_last() for c in TIE_ORDER],
         mask=F.col("country_code").isNotNull(),
     )

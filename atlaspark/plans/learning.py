@@ -70,10 +70,16 @@ def learn_match_acceptance(spark: SparkSession, base_dir: str) -> DataFrame:
 
     decisions = load(spark, base_dir, "match_decisions")
     train = training_set(decisions)
-    assembler, model = fit_acceptance(train)
     queue = match_review_queue(spark, base_dir).filter("pending")
     pairs = pair_features(queue, "name", "country", "tier")
-    scored = score_pairs(assembler, model, pairs)
+    classes = train.select("label").distinct().count()
+    if classes < 2:
+        # Nothing to learn from yet: all pending pairs share one prior.
+        prior = None if classes == 0 else train.first()["label"]
+        scored = pairs.withColumn("p_accept", F.lit(prior).cast("double"))
+    else:
+        assembler, model = fit_acceptance(train)
+        scored = score_pairs(assembler, model, pairs)
     return scored.select("feature_id", "name", "country", "tier", "score", "p_accept").orderBy(
         F.col("p_accept").desc(), "feature_id", "country"
     )
