@@ -271,3 +271,52 @@ def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~has).alias("missing_values"),
         F.count_if(F.col("country_code").isNull()).alias("missing_codes"),
     )
+
+
+SERIES_SLUGS_SQL = CURRENT_SQL + r"""
+SELECT DISTINCT category, indicator, source,
+  regexp_replace(regexp_replace(coalesce(category, 'unknown'), '\s+', '_', 'g'), '[^\pL\pN_-]', '', 'g') || '_' ||
+  regexp_replace(regexp_replace(coalesce(indicator, 'unknown'), '\s+', '_', 'g'), '[^\pL\pN_-]', '', 'g') || '_' ||
+  regexp_replace(regexp_replace(coalesce(source, 'unknown'), '\s+', '_', 'g'), '[^\pL\pN_-]', '', 'g') AS slug
+FROM cur
+"""
+
+DIMENSION_HIERARCHY_SQL = CURRENT_SQL + """
+SELECT 'category' AS level, category AS parent, list_sort(list(DISTINCT indicator)) AS children
+FROM cur WHERE category IS NOT NULL AND indicator IS NOT NULL GROUP BY category
+UNION ALL
+SELECT 'indicator', indicator, list_sort(list(DISTINCT source))
+FROM cur WHERE indicator IS NOT NULL AND source IS NOT NULL GROUP BY indicator
+"""
+
+FILE_PROFILE_SQL = CURRENT_SQL + """
+SELECT file_name, landed_at, count(*) AS row_count,
+  list_filter([
+    CASE WHEN count(year) > 0 THEN 'year' END, CASE WHEN count(country) > 0 THEN 'country' END,
+    CASE WHEN count(value) > 0 THEN 'value' END, CASE WHEN count(unit) > 0 THEN 'unit' END,
+    CASE WHEN count(category) > 0 THEN 'category' END, CASE WHEN count(indicator) > 0 THEN 'indicator' END,
+    CASE WHEN count(source) > 0 THEN 'source' END, CASE WHEN count(country_code) > 0 THEN 'country_code' END,
+    CASE WHEN count(note) > 0 THEN 'note' END], lambda x: x IS NOT NULL) AS columns
+FROM cur GROUP BY file_name, landed_at
+UNION ALL
+SELECT NULL, NULL, count(*), NULL FROM cur
+"""
+
+UNIT_CONSISTENCY_REPORT_SQL = CURRENT_SQL + """
+, per AS (SELECT category, indicator, source, unit, count(*) AS n FROM cur WHERE unit IS NOT NULL GROUP BY ALL)
+SELECT category, indicator, source, list(unit ORDER BY unit) AS units, list(n ORDER BY unit) AS counts
+FROM per GROUP BY category, indicator, source HAVING count(*) >= 2
+"""
+
+CONVERT_SERIES_UNITS_SQL = CURRENT_SQL + r"""
+, best AS (
+  SELECT category, indicator, source, from_unit, max(rule_id) AS rule_id FROM unit_rules
+  WHERE regexp_replace(to_unit, '^\s+|\s+$', '', 'g') <> '' GROUP BY ALL
+), rules AS (SELECT r.* FROM unit_rules r JOIN best b USING (rule_id))
+SELECT c.file_name, c.landed_at, c.year, c.country,
+       CASE WHEN r.rule_id IS NULL THEN c.value ELSE c.value * r.factor END AS value,
+       CASE WHEN r.rule_id IS NULL THEN c.unit ELSE r.to_unit END AS unit,
+       c.category, c.indicator, c.source, c.country_code, r.rule_id
+FROM cur c LEFT JOIN rules r
+  ON c.category = r.category AND c.indicator = r.indicator AND c.source = r.source AND c.unit = r.from_unit
+"""

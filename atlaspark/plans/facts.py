@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from atlaspark.functions.text import nan_to_null, normalize_code
 from atlaspark.operators.panel import normalize
 from atlaspark.operators.windows import running_total
-from atlaspark.plans.panel import covariate_panel
+from atlaspark.plans.panel import PANEL_SQL, covariate_panel
 from atlaspark.session import run_folder
 from atlaspark.sources.series import SERIES
 from atlaspark.sources.sinks import published, write_parquet
@@ -80,19 +80,19 @@ def consolidate(series: DataFrame, keep_landing: bool = False) -> tuple[DataFram
 
 # The consolidated fact table as SQL over the landed tables (DuckDB dialect).
 CONSOLIDATED_SQL = r"""
-WITH per_landing AS (
+WITH cf_landing AS (
   SELECT file_name, landed_at, count(year) AS n_year,
          count(CASE WHEN NOT isnan(value) THEN value END) AS n_value,
          count(nullif(upper(regexp_replace(country_code, '^\s+|\s+$', '', 'g')), '')) AS n_code
   FROM series_files GROUP BY file_name, landed_at
-), latest AS (
+), cf_latest AS (
   SELECT file_name, max(landed_at) AS landed_at, arg_max(n_year > 0 AND n_value > 0 AND n_code > 0, landed_at) AS ok
-  FROM per_landing GROUP BY file_name
+  FROM cf_landing GROUP BY file_name
 ), cf_rows AS (
   SELECT s.file_name, s.year, s.country, CASE WHEN isnan(s.value) THEN NULL ELSE s.value END AS value,
          s.unit, s.category, s.indicator, s.source,
          nullif(upper(regexp_replace(s.country_code, '^\s+|\s+$', '', 'g')), '') AS country_code
-  FROM series_files s JOIN latest l ON s.file_name = l.file_name AND s.landed_at = l.landed_at
+  FROM series_files s JOIN cf_latest l ON s.file_name = l.file_name AND s.landed_at = l.landed_at
   WHERE l.ok AND s.year IS NOT NULL
 ), consolidated AS (
   SELECT file_name, year, country, value, unit, category, indicator, source, country_code, 'Annual' AS type
@@ -135,6 +135,24 @@ FROM consolidated WHERE type = 'Annual' GROUP BY ALL
 FILTER_YEARS_SQL = CONSOLIDATED_SQL + "SELECT * FROM consolidated WHERE year IN (1990, 2000, 2010, 2020)"
 
 
+# Normalized facts: the panel and consolidated facts joined, as SQL (DuckDB dialect).
+NORMALIZED_SQL = PANEL_SQL + "," + CONSOLIDATED_SQL.replace("WITH", "", 1) + """
+, normalized AS (
+  SELECT f.*,
+    f.value / nullif(p.area_km2 / 1.0, 0) AS value_norm_area, f.unit || '/km²' AS unit_norm_area,
+    f.value / nullif(p.population_total / 10.0, 0) AS value_norm_population, f.unit || '/hab' AS unit_norm_population,
+    f.value / nullif(p.gdp_current_usd / 1e6, 0) AS value_norm_gdp, f.unit || '/GDP M$' AS unit_norm_gdp,
+    f.value / nullif(p.gdp_ppp_current_intl / 1e6, 0) AS value_norm_ppp, f.unit || '/GDP(PPP) M$' AS unit_norm_ppp,
+    f.value / nullif(p.gdp_percapita / 1e3, 0) AS value_norm_gdp_hab, f.unit || '/k$/hab' AS unit_norm_gdp_hab,
+    f.value / nullif(p.gdp_ppp_percapita / 1e3, 0) AS value_norm_ppp_hab, f.unit || '/k$(PPP)/hab' AS unit_norm_ppp_hab,
+    f.value / nullif(p.population_density / 1.0, 0) AS value_norm_densite, f.unit || '/hab/km²' AS unit_norm_densite
+  FROM consolidated f LEFT JOIN panel p ON f.country_code = p.country_code AND f.year = p.year
+)
+"""
+
+BUILD_NORMALIZED_FACTS_SQL = NORMALIZED_SQL + "SELECT * FROM normalized"
+
+
 def consolidated_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     facts, _ = consolidate(load(spark, base_dir, "series_files"))
     return facts

@@ -191,3 +191,18 @@ SELECT measure, year, count(*) AS entities, count(*) FILTER (WHERE missing) AS m
        count(*) FILTER (WHERE missing) / count(*) AS share
 FROM long GROUP BY measure, year
 """
+
+
+PAGE_ERROR_REPORT_SQL = r"""
+WITH typed AS (
+  SELECT page_id, measure, page, fetched_at,
+    CASE WHEN NOT json_valid(body) THEN 'not_json'
+         WHEN json_type(body) <> 'ARRAY' OR json_array_length(body) < 2 THEN 'error'
+         WHEN json_type(body, '$[1]') IS DISTINCT FROM 'ARRAY' THEN 'no_records' END AS reason
+  FROM indicator_pages
+)
+SELECT b.page_id, b.measure, b.page, b.fetched_at, b.reason,
+       EXISTS (SELECT 1 FROM typed g WHERE g.reason IS NULL AND g.measure = b.measure AND g.page = b.page
+               AND g.fetched_at > b.fetched_at) AS refetched
+FROM typed b WHERE b.reason IS NOT NULL
+"""
