@@ -146,3 +146,88 @@ def read_code_lookup_csv(spark: SparkSession, path: str, encoding: str = "utf-8"
         .option("nullValue", None)
         .csv(path)
     )
+
+
+# --- Sheets: CSV files and .xlsx workbooks to one row per physical line ----
+
+SHEET_LINES_SCHEMA = "file_name string, sheet_name string, line_no int, cells array<string>"
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def _column_index(ref: str) -> int:
+    """0-based column of a cell reference such as 'AB12'."""
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def _csv_lines(data: bytes, encoding: str, sep: str):
+    text = data.decode(encoding, errors="replace").lstrip("﻿")
+    for i, row in enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=sep)):
+        yield None, i, row
+
+
+def _xlsx_lines(data: bytes):
+    import posixpath
+    import xml.etree.ElementTree as ET
+    import zipfile
+
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        names = set(z.namelist())
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in names:
+            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            for si in root.findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels}
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+        for sheet in book.find("m:sheets", _NS):
+            target = targets[sheet.get(_REL)].lstrip("/")
+            part = target if target.startswith("xl/") else posixpath.normpath(posixpath.join("xl", target))
+            root = ET.fromstring(z.read(part))
+            rows: dict[int, list[str]] = {}
+            for row in root.iter(f"{{{_NS['m']}}}row"):
+                r = int(row.get("r")) - 1
+                cells: dict[int, str] = {}
+                for pos, c in enumerate(row.findall("m:c", _NS)):
+                    col = _column_index(c.get("r")) if c.get("r") else pos
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                    else:
+                        v = c.find("m:v", _NS)
+                        text = "" if v is None or v.text is None else v.text
+                        if kind == "s" and text != "":
+                            text = shared[int(text)]
+                    cells[col] = text
+                width = max(cells) + 1 if cells else 0
+                rows[r] = [cells.get(i, "") for i in range(width)]
+            last = max(rows) + 1 if rows else 0
+            for i in range(last):
+                yield sheet.get("name"), i, rows.get(i, [])
+
+
+def read_sheet_files(spark: SparkSession, path: str, encoding: str = "utf-8", sep: str = ",") -> DataFrame:
+    """Landed CSV files and .xlsx workbooks as sheet lines: (file_name,
+    sheet_name, line_no, cells), every physical line of every sheet, blank
+    lines and skipped cells kept as empty text.  Each file is decoded by one
+    task (a sheet is bounded), files spread over the cluster."""
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), "content")
+
+    def decode(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for name, content in zip(pdf["file_name"], pdf["content"]):
+                lower = name.lower()
+                lines = _xlsx_lines(content) if lower.endswith(".xlsx") else _csv_lines(content, encoding, sep)
+                out += [(name, sheet, line_no, cells) for sheet, line_no, cells in lines]
+            yield pd.DataFrame(out, columns=["file_name", "sheet_name", "line_no", "cells"])
+
+    return files.mapInPandas(decode, SHEET_LINES_SCHEMA)

@@ -82,3 +82,70 @@ def test_code_lookup_csv_keeps_codes_as_text(spark, tmp_path):
     )
     got = sorted(tuple(r) for r in clean_lookup(read_code_lookup_csv(spark, str(path))).collect())
     assert got == [("Aland, Republic of", "AL", "ALD", "004"), ("Namland", "NA", "NAM", "516")]
+
+
+def make_xlsx(path, sheets):
+    """A minimal workbook with shared strings, inline strings, numbers and skipped cells."""
+    import zipfile
+
+    shared = []
+
+    def cell(ref, v):
+        if isinstance(v, (int, float)):
+            return f'<c r="{ref}"><v>{v}</v></c>'
+        if v.startswith("inline:"):
+            return f'<c r="{ref}" t="inlineStr"><is><t>{v[7:]}</t></is></c>'
+        shared.append(v)
+        return f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>'
+
+    parts = {}
+    for n, (name, rows) in enumerate(sheets, start=1):
+        xml_rows = []
+        for r, row in rows.items():
+            cells = "".join(cell(f"{chr(65 + c)}{r + 1}", v) for c, v in row.items())
+            xml_rows.append(f'<row r="{r + 1}">{cells}</row>')
+        parts[f"xl/worksheets/sheet{n}.xml"] = (
+            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+            + "".join(xml_rows) + "</sheetData></worksheet>"
+        )
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    parts["xl/workbook.xml"] = f"<workbook {ns}><sheets>" + "".join(
+        f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, (name, _) in enumerate(sheets, start=1)
+    ) + "</sheets></workbook>"
+    parts["xl/_rels/workbook.xml.rels"] = '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
+        f'<Relationship Id="rId{n}" Target="worksheets/sheet{n}.xml" Type="x"/>' for n in range(1, len(sheets) + 1)
+    ) + "</Relationships>"
+    parts["xl/sharedStrings.xml"] = '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">' + "".join(
+        f"<si><t>{s}</t></si>" for s in shared
+    ) + "</sst>"
+    with zipfile.ZipFile(path, "w") as z:
+        for k, v in parts.items():
+            z.writestr(k, v)
+
+
+def test_sheet_files_csv_and_workbook(spark, tmp_path):
+    from atlaspark.sources.files import read_sheet_files
+
+    d = tmp_path / "raw"
+    d.mkdir()
+    # Made-up sheets: a preamble line, a header, year lines with gaps, a note.
+    (d / "s.csv").write_text('Preamble note\nYear,Aland,"Bland, North"\n1990,1.5,\n1991.0,x,2\n', encoding="utf-8")
+    make_xlsx(d / "w.xlsx", [
+        ("Summary", {0: {0: "Only text"}}),
+        ("Data", {0: {0: "Preamble"}, 2: {0: "Year", 1: "Aland", 3: "inline:Cland"}, 3: {0: 1990, 1: 2.5, 3: -1}}),
+    ])
+    got = sorted(
+        (r.file_name.rsplit("/", 1)[1], r.sheet_name, r.line_no, list(r.cells))
+        for r in read_sheet_files(spark, str(d)).collect()
+    )
+    assert got == [
+        ("s.csv", None, 0, ["Preamble note"]),
+        ("s.csv", None, 1, ["Year", "Aland", "Bland, North"]),
+        ("s.csv", None, 2, ["1990", "1.5", ""]),
+        ("s.csv", None, 3, ["1991.0", "x", "2"]),
+        ("w.xlsx", "Data", 0, ["Preamble"]),
+        ("w.xlsx", "Data", 1, []),
+        ("w.xlsx", "Data", 2, ["Year", "Aland", "", "Cland"]),
+        ("w.xlsx", "Data", 3, ["1990", "2.5", "", "-1"]),
+        ("w.xlsx", "Summary", 0, ["Only text"]),
+    ]
