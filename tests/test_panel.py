@@ -63,3 +63,14 @@ def test_panel_and_normalization_worked_answer(spark):
     assert [s.name for s in NORM_SPECS] == ["area", "population", "gdp", "ppp", "gdp_hab", "ppp_hab", "densite"]
     missing = panel.filter("country_code = 'AA' and year = 1999").first()
     assert missing.missing_population_total and missing.population_density is None
+
+
+def test_panel_csv_round_trip_in_order(spark, odd):
+    from atlaspark.plans.panel import covariate_panel, export_panel_csv
+
+    from conftest import as_multiset
+
+    back = export_panel_csv(spark, odd).collect()
+    assert as_multiset(back) == as_multiset(covariate_panel(spark, odd).collect())
+    keys = [(r.country_code, r.year) for r in back]
+    assert keys == sorted(keys)
