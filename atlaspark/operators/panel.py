@@ -107,21 +107,34 @@ def pivot_measures(records: DataFrame, measures=MEASURES) -> DataFrame:
     )
 
 
+RATIOS = {
+    "gdp_percapita": ("gdp_current_usd", "population_total"),
+    "gdp_ppp_percapita": ("gdp_ppp_current_intl", "population_total"),
+    "population_density": ("population_total", "area_km2"),
+}
+
+
+def with_ratios(df: DataFrame) -> DataFrame:
+    """Per-capita GDP, per-capita PPP GDP and density; null on a null side or a zero divisor."""
+    return df.withColumns({k: F.try_divide(a, b) for k, (a, b) in RATIOS.items()})
+
+
+def measure_values(records: DataFrame) -> DataFrame:
+    """The panel's measures and ratios for the (code, year) cells that have
+    records.  Facts joined to it get the same denominators as from the dense
+    panel, whose other cells are all null, without building the grid."""
+    return with_ratios(pivot_measures(records))
+
+
 def assemble_panel(records: DataFrame, start: int = 1850, end: int = 2025) -> DataFrame:
     """Dense panel with the six measures, missing flags and derived ratios."""
     grid = dense_grid(entity_names(records), start, end)
     values = pivot_measures(records)
     panel = grid.join(values, ["country_code", "year"], "left")
     flags = {f"missing_{m}": F.col(m).isNull() for m in MEASURES}
-    panel = panel.withColumns(flags)
-    ratios = {
-        "gdp_percapita": F.try_divide("gdp_current_usd", "population_total"),
-        "gdp_ppp_percapita": F.try_divide("gdp_ppp_current_intl", "population_total"),
-        "population_density": F.try_divide("population_total", "area_km2"),
-    }
-    panel = panel.withColumns(ratios)
+    panel = with_ratios(panel.withColumns(flags))
     return panel.select(
-        "country_code", "year", "country", *MEASURES, *flags.keys(), *ratios.keys()
+        "country_code", "year", "country", *MEASURES, *flags.keys(), *RATIOS.keys()
     )
 
 

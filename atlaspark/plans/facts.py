@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from atlaspark.functions.text import nan_to_null, normalize_code
 from atlaspark.operators.panel import normalize
 from atlaspark.operators.windows import running_total
-from atlaspark.plans.panel import PANEL_SQL, covariate_panel
+from atlaspark.plans.panel import PANEL_SQL, panel_values
 from atlaspark.session import run_folder
 from atlaspark.sources.series import SERIES
 from atlaspark.sources.sinks import published, write_parquet
@@ -191,7 +191,7 @@ def consolidate_series_folder(
 
 
 def normalized_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalize(consolidated_facts(spark, base_dir), covariate_panel(spark, base_dir))
+    return normalize(consolidated_facts(spark, base_dir), panel_values(spark, base_dir))
 
 
 def build_normalized_facts(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from atlaspark.operators.panel import (
     MEASURES,
     assemble_panel,
+    measure_values,
     dense_grid as grid_of,
     entity_names,
     flatten_pages,
@@ -43,6 +44,11 @@ def dense_grid(spark: SparkSession, base_dir: str, start: int = 1850, end: int =
     return grid_of(entity_names(page_records(spark, base_dir)), start, end)
 
 
+def panel_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures and ratios of the cells that have records (for joins from facts)."""
+    return measure_values(page_records(spark, base_dir))
+
+
 def covariate_panel(spark: SparkSession, base_dir: str, start: int = 1850, end: int = 2025) -> DataFrame:
     return assemble_panel(page_records(spark, base_dir), start, end)
 
