@@ -1,7 +1,7 @@
 """Learning which name-match candidates reviewers accept.
 
 Reviewed decisions (the latest per boundary name and candidate) label pairs
-of texts.  Each pair gets features that need no reference data: gestalt
+of texts.  Each pair gets features computed from the two texts alone: gestalt
 similarity as written and ignoring case and outer space, length ratio,
 equality ignoring case, whether one text contains the other, and the tier.
 A logistic regression (Spark ML, trained on the executors) then scores the
