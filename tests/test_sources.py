@@ -149,3 +149,10 @@ def test_sheet_files_csv_and_workbook(spark, tmp_path):
         ("w.xlsx", "Data", 3, ["1990", "2.5", "", "-1"]),
         ("w.xlsx", "Summary", 0, ["Only text"]),
     ]
+
+
+def test_empty_series_folder(spark, tmp_path):
+    d = tmp_path / "empty"
+    d.mkdir()
+    df, skipped = read_csv_folder(spark, str(d), required=["year"])
+    assert df is None and skipped == []
