@@ -105,3 +105,45 @@ def test_attach_and_suggest_match_python(spark, sf001):
     want = {(n, r.country, r.country_code) for n in names for r in cw if n.lower() in r.country.lower()}
     got = {tuple(r) for r in codes.suggest_codes(spark, sf001).collect()}
     assert got == want
+
+
+def test_layers_by_year_matches_python(spark, sf001):
+    out = maps.layers_by_year(spark, sf001, years=(1990, 2000))
+    got = out.collect()
+    assert got, "the default series has facts in those years"
+    first = got[0]
+    from atlaspark.plans.facts import default_slice, fact_rows
+    from atlaspark.sources.tables import load
+
+    c, i, s, _ = default_slice(fact_rows(load(spark, sf001, "series_files")), None, None, None, "Annual", 0)
+    facts = [r for r in normalized_facts(spark, sf001).collect()
+             if (r.category, r.indicator, r.source, r.type) == (c, i, s, "Annual") and r.year in (1990, 2000)]
+    vals = [f.value for f in facts if f.value is not None]
+    lo, hi = min(vals), max(vals)
+    assert (first.zmin, first.zmax) == (lo, hi)
+    assert first.zero_pos == (0.5 if lo == hi else abs(lo / (hi - lo)))
+    bnd = [(r.feature_id, r.name, r.iso_3166_1_alpha_2_codes) for r in spark.read.parquet(f"{sf001}/boundaries.parquet").collect()
+           if r.iso_3166_1_alpha_2_codes is not None]
+    want = [(f.year, fid, code, name, f.value) for f in facts for fid, name, code in bnd if f.country_code == code]
+    assert as_multiset([(r.year, r.feature_id, r.country_code, r.name, r.value) for r in got]) == as_multiset(want)
+
+
+def test_review_queue_matches_python(spark, sf001):
+    exact = {(r.feature_id, r.country) for r in matching.match_exact(spark, sf001).collect()}
+    contains = {(r.feature_id, r.country) for r in matching.match_contains(spark, sf001).collect()}
+    fuzzy = defaultdict(float)
+    for r in matching.match_fuzzy(spark, sf001).collect():
+        fuzzy[(r.feature_id, r.country)] = max(fuzzy[(r.feature_id, r.country)], r.score)
+    names = {r.feature_id: r.name for r in spark.read.parquet(f"{sf001}/boundaries.parquet").collect()}
+    latest = {}
+    for d in spark.read.parquet(f"{sf001}/match_decisions.parquet").collect():
+        key = (d.name, d.candidate)
+        if key not in latest or (d.decided_at, d.decision_id) > latest[key][0]:
+            latest[key] = ((d.decided_at, d.decision_id), d.decision)
+    want = []
+    for tier, pairs in ((1, exact), (2, contains), (3, set(fuzzy))):
+        for fid, country in pairs:
+            dec = latest.get((names[fid], country), (None, None))[1]
+            score = fuzzy[(fid, country)] if tier == 3 else None
+            want.append((fid, names[fid], country, tier, score, dec, tier in (2, 3) and dec is None))
+    assert as_multiset(matching.match_review_queue(spark, sf001).collect()) == as_multiset(want)
