@@ -147,3 +147,55 @@ def test_review_queue_matches_python(spark, sf001):
             score = fuzzy[(fid, country)] if tier == 3 else None
             want.append((fid, names[fid], country, tier, score, dec, tier in (2, 3) and dec is None))
     assert as_multiset(matching.match_review_queue(spark, sf001).collect()) == as_multiset(want)
+
+
+def test_ingest_wide_sheets_matches_python(spark, sf001):
+    import math
+    import re
+
+    from atlaspark.plans import sheets
+
+    number = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
+
+    def parse(text):
+        if text is None:
+            return None
+        t = text.strip()
+        if not number.match(t):
+            return None
+        v = float(t)
+        return v if math.isfinite(v) else None
+
+    def latest(kind, upper):
+        best = {}
+        for e in spark.read.parquet(f"{sf001}/code_entries.parquet").collect():
+            code = e.country_code.strip()
+            if e.kind != kind or code == "":
+                continue
+            if e.country not in best or (e.entered_at, e.entry_id) > best[e.country][0]:
+                best[e.country] = ((e.entered_at, e.entry_id), code.upper() if upper else code)
+        return {k: v for k, (_, v) in best.items()}
+
+    overrides, answers = latest("override", True), latest("answer", True)
+    cw = defaultdict(list)
+    for r in matching.boundary_crosswalk(spark, sf001).collect():
+        cw[r.country].append(r.country_code)
+    lookup = defaultdict(list)
+    for r in spark.read.parquet(f"{sf001}/code_lookup.parquet").collect():
+        name = r.country[1:-1] if len(r.country) >= 2 and r.country[0] == r.country[-1] == '"' else r.country
+        lookup[name].append(r.alpha2)
+    specs = {(s.file_name, s.sheet_name): s for s in spark.read.parquet(f"{sf001}/sheet_specs.parquet").collect()}
+    want = []
+    for m in sheets.melt_sheets(spark, sf001).collect():
+        if m.country is None or m.country.strip() == "":
+            continue
+        spec = specs[(m.file_name, m.sheet_name)]
+        v = parse(m.value_text)
+        value = None if v is None else v * spec.factor
+        name = m.country
+        code = overrides.get(name) or (min(cw[name]) if cw.get(name) else None) or \
+            (min(lookup[name]) if lookup.get(name) else None) or answers.get(name)
+        row = (m.year, name, value, m.unit, m.category, m.indicator, m.source, code)
+        if all(x is not None for x in row):
+            want.append(row)
+    assert as_multiset(sheets.ingest_wide_sheets(spark, sf001).collect()) == as_multiset(want)
