@@ -82,3 +82,21 @@ def test_rank_and_log_bounds(spark):
     assert (got[0].zmin, got[0].zmax) == (1.0, 4.0)
     got = layer(spark, [-99, 9], "log")
     assert (got[0].zmin, got[0].zmax) == pytest.approx((-2.0, 1.0))
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from conftest import as_multiset
+
+    from atlaspark.plans.facts import consolidate
+    from atlaspark.sources.series import SLICE, clean_facts
+    from atlaspark.sources.tables import load
+
+    series = load(spark, odd, "series_files")
+    layouts = [series.repartition(1), series.repartition(13, "country"), series.repartition(5)]
+    facts = [as_multiset(consolidate(s)[0].collect()) for s in layouts]
+    assert facts[0] == facts[1] == facts[2]
+    m = RangeMode.parse("q0.05")
+    stats = [as_multiset(value_stats(clean_facts(s), SLICE, "value", unit="unit", mode=m, extremes=True).collect()) for s in layouts]
+    assert stats[0] == stats[1] == stats[2]
+    ranks = [as_multiset(average_rank(clean_facts(s), "value", SLICE).collect()) for s in layouts]
+    assert ranks[0] == ranks[1] == ranks[2]
