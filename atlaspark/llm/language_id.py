@@ -68,20 +68,23 @@ def _count_grams(batches):
                 )
 
 
-def fit(labelled: DataFrame, text: str = "text", language: str = "lang", fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """Learn the languages named in ``labelled``; rows without text or language teach nothing.
 
     The trees are fitted on a sample of about ``fit_documents`` whole texts per
     language (all, where there are fewer), chosen by a hash of the row. Only
     the sample's gram counts reach the driver.
     """
-    known = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(*labelled.columns).alias("draw")
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("language"), F.col(text).alias("text"), F.xxhash64(*labelled.columns).alias("draw")
     )
-    totals = known.groupBy("language").agg(F.count("*").alias("documents"))
+    # One row per language; as literals they keep the texts where they are.
+    totals = known.groupBy("language").agg(F.count("*").alias("documents")).collect()
+    share = F.lit(0)
+    for language, documents in totals:
+        share = F.when(F.col("language") == language, int(min(1.0, fit_documents / documents) * (1 << 30))).otherwise(share)
     counts = (
-        known.join(totals, "language")
-        .where(F.pmod("draw", F.lit(1 << 30)) * F.col("documents") < F.lit(fit_documents << 30))
+        known.where(F.pmod("draw", F.lit(1 << 30)) < share)
         .select("language", "text")
         .mapInArrow(_count_grams, "language string, gram long, n long")
         .groupBy("language", "gram")
