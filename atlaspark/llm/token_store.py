@@ -287,6 +287,10 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     before = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
     earlier = F.sum("n_tokens").over(W.partitionBy("part").orderBy("place")) - F.col("n_tokens")
     starts = sizes.withColumn("earlier", earlier).join(before, "part").select("place", (F.col("before") + F.col("earlier")).alias("base"))
+    # Read back, the starts have a known size: while they are few, Spark sends them to the ids instead of moving those.
+    work = run_folder(spark, "token_starts")
+    starts.write.parquet(work)
+    starts = spark.read.parquet(work)
     docs = blocks.mapInArrow(read, "place long, doc_id long, within long, n_tokens long, ids binary")
     return docs.join(starts, "place").select("doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids")
 
