@@ -7,7 +7,8 @@ writers are Arrow-batched pandas UDFs; everything else is native.
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+import math
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,6 +18,8 @@ from pyspark.sql.types import ArrayType, StringType
 from atlaspark.functions.text import as_col
 
 NO_DATA = "No data"
+# Digits enough for the largest double with two decimals.
+_WIDE = Context(prec=320)
 
 
 def symlog(c: str | Column) -> Column:
@@ -44,6 +47,8 @@ def scientific_text(v: float | None) -> str:
 
 def tick_text(t: float) -> str:
     """Integer above 100, one decimal above 10, else two (ties to even)."""
+    if not math.isfinite(t):
+        return NO_DATA if math.isnan(t) else "∞" if t > 0 else "-∞"
     a = abs(t)
     if a > 100:
         return str(int(round(t)))
@@ -52,8 +57,10 @@ def tick_text(t: float) -> str:
 
 
 def fixed2_text(z: float) -> str:
-    """Exactly two decimals, rounding the exact binary value half away from zero."""
-    return str(Decimal(z).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    """Exactly two decimals, rounding the exact binary value half away from zero; infinities as ∞."""
+    if math.isinf(z):
+        return "∞" if z > 0 else "-∞"
+    return str(Decimal(z).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP, context=_WIDE))
 
 
 @F.pandas_udf(StringType())

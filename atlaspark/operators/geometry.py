@@ -127,7 +127,7 @@ def simplify_polygon(rings: list, tol: float) -> list:
     """Simplify each ring; keep the original rings when a reduced ring has
     fewer than 4 points, two rings cross, or a hole leaves its shell."""
     arrs = [np.asarray(r, dtype=float).reshape(-1, 2) for r in rings]
-    if any(len(r) == 0 for r in arrs):
+    if not arrs or any(len(r) == 0 for r in arrs):
         return rings
     out = [douglas_peucker(r, tol) for r in arrs]
     if any(len(r) < 4 for r in out):

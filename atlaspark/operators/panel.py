@@ -27,20 +27,26 @@ def page_records_text(body: str | Column = "body") -> Column:
     return F.get_json_object(F.col(body) if isinstance(body, str) else body, "$[1]")
 
 
+def _parsed(body: str | Column) -> Column:
+    """The body as the only element of a list, or null: inside a list, text
+    after the JSON value is an error, which a parser of the bare body ignores."""
+    b = F.col(body) if isinstance(body, str) else body
+    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    whole = F.try_variant_get(parsed, "$[0]", "variant").isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(whole, parsed)
+
+
 def page_counts(body: str | Column = "body") -> Column:
     """A page counts when its body is a JSON list whose second element is a list."""
-    rec = page_records_text(body)
-    return F.coalesce(F.ltrim(rec).startswith("["), F.lit(False))
+    return F.try_variant_get(_parsed(body), "$[0][1]", "array<variant>").isNotNull()
 
 
 def page_problem(body: str | Column = "body") -> Column:
     """Why a page does not count: 'not_json', 'error', 'no_records'; null if it counts."""
     b = F.col(body) if isinstance(body, str) else body
-    valid = F.get_json_object(b, "$").isNotNull()
-    length = F.json_array_length(b)
     return (
-        F.when(~valid, F.lit("not_json"))
-        .when(F.coalesce(length, F.lit(0)) < 2, F.lit("error"))
+        F.when(_parsed(b).isNull(), F.lit("not_json"))
+        .when(F.coalesce(F.json_array_length(b), F.lit(0)) < 2, F.lit("error"))
         .when(~page_counts(b), F.lit("no_records"))
     )
 

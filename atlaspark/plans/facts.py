@@ -28,11 +28,12 @@ TIE_ORDER = ["year", "country", "value", "unit", "category", "indicator", "sourc
 
 def latest_landings(series: DataFrame) -> DataFrame:
     """Per file: its latest landing and whether that landing carries each
-    required column (a column null on every row is taken as absent)."""
+    required column (a column null on every row is taken as absent; NaN values
+    and blank codes are there)."""
     per_landing = series.groupBy("file_name", "landed_at").agg(
         F.count("year").alias("n_year"),
-        F.count(nan_to_null("value")).alias("n_value"),
-        F.count(normalize_code("country_code")).alias("n_code"),
+        F.count("value").alias("n_value"),
+        F.count("country_code").alias("n_code"),
     )
     latest = per_landing.groupBy("file_name").agg(
         F.max_by(F.struct("landed_at", "n_year", "n_value", "n_code"), "landed_at").alias("l")
@@ -82,8 +83,7 @@ def consolidate(series: DataFrame, keep_landing: bool = False) -> tuple[DataFram
 CONSOLIDATED_SQL = r"""
 WITH cf_landing AS (
   SELECT file_name, landed_at, count(year) AS n_year,
-         count(CASE WHEN NOT isnan(value) THEN value END) AS n_value,
-         count(nullif(upper(regexp_replace(country_code, '^\s+|\s+$', '', 'g')), '')) AS n_code
+         count(value) AS n_value, count(country_code) AS n_code
   FROM series_files GROUP BY file_name, landed_at
 ), cf_latest AS (
   SELECT file_name, max(landed_at) AS landed_at, arg_max(n_year > 0 AND n_value > 0 AND n_code > 0, landed_at) AS ok

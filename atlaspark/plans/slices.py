@@ -283,13 +283,13 @@ def scientific_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return f.select(*SLICE, "country_code", "value", scientific_label("value").alias("label"))
 
 
-def slice_coverage_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct entity codes with a value per slice (HyperLogLog++,
+def slice_coverage_approx(spark: SparkSession, base_dir: str, sketch_bits: int = 16) -> DataFrame:
+    """Estimated distinct entity codes with a value per slice (a HyperLogLog sketch,
     mergeable across partitions), with the exact row count."""
     f = facts(spark, base_dir)
     reporting = F.when(F.col("value").isNotNull(), F.col("country_code"))
     return f.groupBy(*SLICE).agg(
-        F.approx_count_distinct(reporting, rsd).alias("entities"), F.count(F.lit(1)).alias("rows")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(reporting, sketch_bits)), F.lit(0)).alias("entities"), F.count(F.lit(1)).alias("rows")
     )
 
 

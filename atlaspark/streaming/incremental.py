@@ -1,7 +1,8 @@
 """Incremental refresh of the consolidated fact table as series files land.
 
-Facts of a file depend only on its current landing, so each landing that is
-newer than the file's current one recomputes that file's facts (Annual and
+Facts of a file depend only on its current landing, so rows of a landing no
+older than the file's current one have that file's facts recomputed from all
+rows landed so far (Annual and
 Cumulative rows, or nothing when the landing lacks a required column) and
 replaces them.  After every landing is processed, the table equals the
 consolidated fact table of the whole input.
@@ -44,7 +45,7 @@ def refresh_facts_incremental(
     store = fact_store(spark, f"{root}/facts", series)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id, facts_of_landings)
+        store.apply(batch, batch_id, facts_of_landings, landed=load(spark, base_dir, "series_files"))
 
     src = stream_source(spark, base_dir, "series_files", series.schema)
     if files_per_batch:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from atlaspark.operators.panel import flatten_pages, page_counts
 from atlaspark.plans.series_store import kept_series_rows, series_store
 from atlaspark.session import run_folder
-from atlaspark.sources.series import CANONICAL
+from atlaspark.sources.series import CANONICAL, SERIES
 from atlaspark.sources.tables import load
 from atlaspark.streaming.store import committed, latest_before, new_attempt, run_available, stream_source
 
@@ -32,10 +32,8 @@ def stream_series_files(
     store = series_store(spark, f"{root}/table", series)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.filter(
-            F.col("category").isNotNull() & F.col("indicator").isNotNull() & F.col("source").isNotNull()
-        )
-        store.apply(keyed, batch_id, kept_series_rows)
+        landed = load(spark, base_dir, "series_files")
+        store.apply(batch.dropna(subset=SERIES), batch_id, kept_series_rows, landed=landed.dropna(subset=SERIES))
 
     src = stream_source(spark, base_dir, "series_files", series.schema)
     if files_per_batch:

@@ -1,14 +1,16 @@
 """A landing-versioned table kept current one micro-batch at a time.
 
 Rows belong to a *key* (a file, or a series) and come from *landings*
-ordered by (landed_at, file_name).  Each batch writes, under its own batch
-id, the rows of every key whose landing in the batch is newer than the key's
-current one, then a new snapshot of the current landing per key.  The
-snapshot's ``_SUCCESS`` marker commits the batch: re-running a batch id
+ordered by (landed_at, file_name).  A landing may be spread over several
+batches, so arriving rows only say which keys changed: for each key with a
+landing no older than its current one, the batch writes, under its own batch
+id, the rows of the key's latest landing from the whole landed table, then a
+new snapshot with the current landing per key and the batch that holds its
+rows.  The snapshot's ``_SUCCESS`` marker commits the batch: re-running a batch id
 overwrites its own folders with the same content, so a restart after a
 failure neither loses nor double-counts rows, and an older or repeated
-landing changes nothing.  Reading keeps only rows of each key's current
-landing.  Everything lives under one folder on shared storage.
+landing changes nothing.  Reading opens only the batches that hold current
+rows.  Everything lives under one folder on shared storage.
 """
 
 from __future__ import annotations
@@ -95,24 +97,29 @@ class LandingStore:
         path = latest_before(self.spark, self.state_path, before)
         return None if path is None else self.spark.read.parquet(path)
 
-    def apply(self, batch: DataFrame, batch_id: int, rows_fn: Callable[[DataFrame], DataFrame]) -> None:
-        """Install the newer landings found in ``batch``; ``rows_fn`` turns the
-        raw rows of those landings into stored rows (keeping keys and landing)."""
+    def apply(
+        self, batch: DataFrame, batch_id: int, rows_fn: Callable[[DataFrame], DataFrame], landed: DataFrame | None = None
+    ) -> None:
+        """Renew the keys that ``batch`` brings rows for, from ``landed``, all
+        rows landed so far (default: the batch holds its landings whole);
+        ``rows_fn`` turns the raw rows of landings into stored rows (keeping keys
+        and landing)."""
         if batch_id in committed(self.spark, self.state_path):
             return
+        landed = batch if landed is None else landed
+        attempt = new_attempt(batch_id)
         landing = F.struct(*LANDING)
-        latest = batch.filter(F.col("landed_at").isNotNull()).groupBy(*self.keys).agg(F.max(landing).alias("l"))
+        touched = batch.filter(F.col("landed_at").isNotNull()).groupBy(*self.keys).agg(F.max(landing).alias("l"))
         prev = self.state(before=batch_id)
         if prev is not None:
-            joined = latest.join(prev.withColumnRenamed("l", "p"), self.keys, "left")
-            newer = joined.filter(F.col("p").isNull() | (F.col("l") > F.col("p"))).select(*self.keys, "l")
-            new_state = prev.join(newer.select(*self.keys), self.keys, "left_anti").unionByName(newer)
-        else:
-            newer = latest
-            new_state = latest
-        chosen = newer.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
-        rows = rows_fn(batch.join(chosen, self.on, "left_semi"))
-        attempt = new_attempt(batch_id)
+            known = touched.join(prev.select(*self.keys, F.col("l").alias("p")), self.keys, "left")
+            touched = known.filter(F.col("p").isNull() | (F.col("l") >= F.col("p")))
+        touched = touched.select(*self.keys)
+        dated = landed.filter(F.col("landed_at").isNotNull()).join(touched, self.keys, "left_semi")
+        renewed = dated.groupBy(*self.keys).agg(F.max(landing).alias("l")).withColumn("v", F.lit(attempt[2:]))
+        new_state = renewed if prev is None else prev.join(touched, self.keys, "left_anti").unionByName(renewed)
+        chosen = renewed.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
+        rows = rows_fn(landed.join(chosen, self.on, "left_semi"))
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -122,18 +129,16 @@ class LandingStore:
 
     def read(self) -> DataFrame:
         """Stored rows of each key's current landing."""
-        done = committed(self.spark, self.state_path)
-        empty = self.spark.createDataFrame([], self.rows_schema)
-        if not done:
-            return empty
-        state = self.spark.read.parquet(f"{self.state_path}/{done[max(done)]}")
-        # Rows of a batch are complete once its snapshot committed (they are
-        # written first), so the snapshot's folder name selects them.
-        paths = [f"{self.rows_path}/{name}" for name in done.values()]
+        state = self.state()
+        # One name per batch that still holds current rows.
+        held = [] if state is None else sorted(r.v for r in state.select("v").distinct().collect())
+        if not held:
+            return self.spark.createDataFrame([], self.rows_schema)
         schema = StructType([*self.rows_schema.fields, StructField("v", StringType())])
-        rows = self.spark.read.schema(schema).option("basePath", self.rows_path).parquet(*paths).drop("v")
-        current = state.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
-        return rows.join(current, self.on, "left_semi")
+        paths = [f"{self.rows_path}/v={v}" for v in held]
+        rows = self.spark.read.schema(schema).option("basePath", self.rows_path).parquet(*paths)
+        current = state.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on], "v")
+        return rows.join(current, [*self.on, "v"], "left_semi").drop("v")
 
 
 def stream_source(spark: SparkSession, base_dir: str, name: str, schema: StructType):

@@ -78,3 +78,48 @@ def test_dead_attempt_and_replay_are_ignored(spark):
     store.apply(df, 0, facts_of_landings)  # replayed after a restart: skipped
     want, _ = consolidate(df)
     assert as_multiset(store.read().drop("landed_at").collect()) == as_multiset(want.collect())
+
+
+def test_landing_spread_over_batches_and_runs(spark):
+    """One landing in two part files: read in one batch each, or with the second part landing between two runs."""
+    rows = landing("f1", 1, [(y, "A", float(y), "aa") for y in range(2000, 2004)])
+    older = landing("f1", 1, [(1990, "A", 1.0, "aa")])
+    newest = [(f, dt.datetime(2024, 1, 5), *rest) for f, _, *rest in rows]
+    for job, batch_job in ((refresh_facts_incremental, None), (stream_series_files, replace_series)):
+        for per_batch in (1, None):
+            base, out = tempfile.mkdtemp(prefix="split-"), tempfile.mkdtemp(prefix="split-out-")
+            folder, done = os.path.join(base, "series_files.parquet"), os.path.join(out, "result")
+            for part in (newest[:2] + older, newest[2:]):
+                spark.createDataFrame(part, COLS).coalesce(1).write.mode("append").parquet(folder)
+                got = job(spark, base, out_dir=done, files_per_batch=per_batch).collect()
+            want = batch_job(spark, base) if batch_job else consolidate(load(spark, base, "series_files"))[0]
+            assert as_multiset(got) == as_multiset(want.collect())
+            assert {r.year for r in got} == {2000, 2001, 2002, 2003}
+
+
+def test_replaced_rows_are_not_read(spark):
+    first = landing("f1", 1, [(2000, "A", 1.0, "aa")])
+    second = landing("f1", 2, [(2001, "A", 2.0, "aa")])
+    root = tempfile.mkdtemp(prefix="held-")
+    store = fact_store(spark, root, spark.createDataFrame(first, COLS))
+    for i, part in enumerate([first, second]):
+        store.apply(spark.createDataFrame(part, COLS), i, facts_of_landings)
+    assert all("/v=1." in f for f in store.read().inputFiles() if "/rows/" in f)
+    assert {r.year for r in store.read().collect()} == {2001}
+
+
+def test_files_are_skipped_on_null_columns_only(spark):
+    nan = float("nan")
+    rows = spark.createDataFrame(
+        landing("blank", 1, [(2000, "A", 1.0, " ")])
+        + landing("nan", 1, [(2000, "A", nan, "aa")])
+        + landing("null", 1, [(2000, "A", 1.0, None)]),
+        COLS,
+    )
+    facts, skipped = consolidate(rows)
+    got = sorted((r.file_name, r.type, r.value, r.country_code) for r in facts.collect())
+    assert got == [
+        ("blank", "Annual", 1.0, None), ("blank", "Cumulative", None, None),
+        ("nan", "Annual", None, "AA"), ("nan", "Cumulative", None, "AA"),
+    ]
+    assert [r.file_name for r in skipped.collect()] == ["null"]
