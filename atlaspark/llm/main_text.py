@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from atlaspark.sources.tables import load
 
@@ -120,7 +121,7 @@ def main_text(html: str | None) -> str:
     return "\n\n".join(text for (text, _, _), size, keep in zip(blocks, sizes, kept) if size and keep)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def main_text_of(html: pa.Array) -> pa.Array:
     return pa.array([main_text(page) for page in html.to_pylist()], pa.string())
 

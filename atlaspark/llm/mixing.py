@@ -100,7 +100,7 @@ def mix_sources(
     folder = run_folder(spark, "mixing")
     names = [F.coalesce(levels[level].cast("string"), F.lit("unknown")).alias(level) for level in LEVELS]
     kinds = dict(docs.dtypes)
-    draw = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if "map<" not in kinds[c] and kinds[c] != "variant"]).alias("draw")
+    draw = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch" and "map<" not in kinds[c] and kinds[c] != "variant"]).alias("draw")
 
     # A narrow table of the corpus: leaf, tokens and the number that decides a document's places.
     docs.select(*names, draw, word_count(text).alias("tokens")).write.parquet(f"{folder}/counts")

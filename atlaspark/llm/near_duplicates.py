@@ -72,8 +72,8 @@ def band_hashes(text: str, bands: int, rows: int, size: int = SHINGLE_WORDS) ->
 def _links(grams: np.ndarray, offsets: np.ndarray, signatures: np.ndarray, band: int, side: np.ndarray, copies: np.ndarray, threshold: float):
     """Links of each text of a block (weighted by copies) and its smallest connected text's position.
 
-    Pairs count in the first band that they share, and in a block of two sides
-    only across them. Texts must be sorted by key.
+    Pairs count in the first band that they share. ``side`` is 0 for all texts of a
+    block, or 1 and 2 where only pairs across two blocks are due. Texts must be sorted by key.
     """
     n = len(offsets) - 1
     owner = np.repeat(np.arange(n), np.diff(offsets))
@@ -100,7 +100,7 @@ def _links(grams: np.ndarray, offsets: np.ndarray, signatures: np.ndarray, band:
     np.fill_diagonal(linked, False)
     for earlier in range(band):
         linked &= signatures[:, earlier, None] != signatures[None, :, earlier]
-    if side.any() and not side.all():
+    if side[0]:
         linked &= side[:, None] != side[None, :]
     links = linked @ copies
     root = np.arange(n)
@@ -229,7 +229,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, size: int =
     own = F.pmod(F.xxhash64("key", "band"), F.col("blocks")).cast("int").alias("own")
     sent = sent.select("key", "text", "copies", "bands", "band", "hash", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     block = F.xxhash64("band", "hash", F.least("own", "other"), F.greatest("own", "other")).alias("block")
-    sent = sent.select(block, "band", (F.col("own") > F.col("other")).alias("side"), "key", "copies", "bands", "text")
+    side = F.when(F.col("own") < F.col("other"), 1).when(F.col("own") > F.col("other"), 2).otherwise(0)
+    sent = sent.select(block, "band", side.alias("side"), "key", "copies", "bands", "text")
     compared = sent.repartition("block").sortWithinPartitions("block", "key").mapInArrow(_compare(threshold, size), _LINKS)
     compared.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
