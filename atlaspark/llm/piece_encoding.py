@@ -29,7 +29,7 @@ MARKER = "▁"
 #: How far below the lowest piece an uncovered character scores.
 UNKNOWN_PENALTY = 10.0
 #: Words that a worker remembers before it starts anew.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 150_000
 
 PIECE_FILE = "piece_bpe_32k.model"
 
@@ -248,9 +248,12 @@ def piece_ids(text: str, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        packed = encoder(path).encode(texts.to_pylist())
-        ends = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        ids, sizes = [np.empty(0, np.int32)], [0]
+        for first in range(0, len(texts), 256):  # a few texts at a time, to hold one copy of the ids only
+            packed = encoder(path).encode(texts[first : first + 256].to_pylist())
+            ids.append(np.frombuffer(b"".join(packed), "<i4"))
+            sizes += [len(x) // 4 for x in packed]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(np.concatenate(ids)))
 
     return encode(F.col(text))
 
@@ -261,8 +264,12 @@ def piece_text(ids: str, path: str) -> Column:
     @F.arrow_udf("string")
     def restore(arrays: pa.Array) -> pa.Array:
         vocabulary = encoder(path).vocabulary
-        texts = [decode(vocabulary, x.values.to_numpy(zero_copy_only=False)) if x.is_valid else None for x in arrays]
-        return pa.array(texts, pa.string())
+        parts = []
+        for first in range(0, len(arrays), 256):
+            some = arrays[first : first + 256]
+            texts = [decode(vocabulary, x.values.to_numpy(zero_copy_only=False)) if x.is_valid else None for x in some]
+            parts.append(pa.array(texts, pa.string()))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return restore(F.col(ids))
 
