@@ -27,7 +27,7 @@ ORDER = 3
 #: Expected number of labelled documents per language that the trees are fitted on.
 FIT_DOCUMENTS = 3000
 #: The cost table of a model has at most about so many bytes; the rarest contexts give way.
-TABLE_BYTES = 96 << 20
+TABLE_BYTES = 32 << 20
 
 PREDICTION = "language string, score double, bits_per_byte double"
 
