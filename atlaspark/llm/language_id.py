@@ -184,7 +184,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
             ["language", "score", "bits_per_byte"],
         )
 
-    return predict(F.col(text), F.col(text).rlike(r"\p{L}"))
+    # Else a filter on the result would have Spark run the function twice, in two workers at a time.
+    return predict.asNondeterministic()(F.col(text), F.col(text).rlike(r"\p{L}"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -279,11 +279,23 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 
     Only texts that themselves hold the marker character do not come back.
     """
-    coded = docs.select("doc_id", "text", piece_ids("text", path).alias("ids"))
-    coded = coded.select("doc_id", "text", "ids", piece_text("ids", path).alias("decoded"))
-    return coded.select(
-        "doc_id", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")
-    )
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def code(texts: pa.Array) -> pa.Array:
+        here = encoder(path)
+        ids, sizes, restored = [np.empty(0, np.int32)], [0], []
+        for first in range(0, len(texts), 256):
+            some = texts[first : first + 256].to_pylist()
+            for text, packed in zip(some, here.encode(some)):
+                ids.append(np.frombuffer(packed, "<i4"))
+                sizes.append(len(ids[-1]))
+                restored.append(decode(here.vocabulary, ids[-1]) == (text or ""))
+        arrays = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays([arrays, pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+    # Both ways in one function, so that a task needs one worker with one vocabulary.
+    coded = docs.select("doc_id", code.asNondeterministic()("text").alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_tokens"), "coded.restored")
 
 
 def encode_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
