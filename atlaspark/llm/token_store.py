@@ -14,6 +14,8 @@ lookup. A store is a folder of two Parquet tables:
 from __future__ import annotations
 
 import os
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -38,6 +40,8 @@ MAX_REMEMBERED = 600_000
 WORD_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+#: A character with an id of its own, which no other character's ids hold.
+_MARK = b"\x01"
 _PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -56,21 +60,47 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {b"": b""}
+        self.mark = self._encode(_MARK.decode())
+        # Letters that the tokenizer leaves as they are, and how its model spells them.
+        self.model = self.tokenizer.model
+        letters = [x for x in map(chr, range(ord("a"), 0x300)) if x.isalpha() and self.tokenizer.normalizer.normalize_str(x) == x]
+        self.spelling = {ord(x): self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters}
+        self.plain = re.compile(f"[{''.join(letters)}]+").fullmatch
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _learn_parts(self, parts: list[bytes]) -> None:
+        """Words of plain letters go to the tokenizer's model at once; others side by side, with marks between them."""
+        others = []
+        for part in parts:
+            word = part.decode()
+            if self.plain(word):
+                ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+                self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
+            elif _MARK in part:
+                self.known[part] = self._encode(word)
+            else:
+                others.append(part)
+        for first in range(0, len(others), 64):
+            some = others[first : first + 64]
+            packed = self._encode((b" " + _MARK + b" ").join([*some, b""]).decode())
+            ends = 4 * np.flatnonzero(np.frombuffer(packed, "<u4") == np.frombuffer(self.mark, "<u4"))
+            starts = [0, *(ends + 4).tolist()]
+            self.known.update(zip(some, [packed[a:b] for a, b in zip(starts, ends.tolist())], strict=True))
+
     def _learn(self, words: set[bytes]) -> None:
+        cut = {}  # words that end in punctuation, as what is before it and the punctuation
+        parts = set()
         for word in words:
             head = word.rstrip(_PUNCTUATION)
             if head == word or not head or not (97 <= head[-1] <= 122):
-                self.known[word] = self._encode(word.decode())
-                continue
-            tail = word[len(head) :]
-            for part in (head, tail):
-                if part not in self.known:
-                    self.known[part] = self._encode(part.decode())
-            self.known[word] = self.known[head] + self.known[tail]
+                parts.add(word)
+            else:
+                cut[word] = head, word[len(head) :]
+        parts.update(part for pair in cut.values() for part in pair)
+        self._learn_parts([part for part in parts if part not in self.known])
+        self.known.update((word, self.known[head] + self.known[tail]) for word, (head, tail) in cut.items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text (null: as if empty)."""
