@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 SERIES_TYPES = {"year": "int", "value": "double"}
 
 
-def file_headers(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """(file_path, header): the first line of every text file under ``path``."""
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, header): the bytes of the first line of every text file under ``path``."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("_order"),
-        "value",
+        F.col("value").cast("binary").alias("value"),
     )
     first = lines.filter(F.col("start") == 0).groupBy("file_path").agg(F.min_by("value", "_order").alias("header"))
     return first
@@ -51,8 +52,8 @@ def read_csv_folder(
     types = SERIES_TYPES if types is None else types
     layouts: dict[tuple[str, ...], list[str]] = {}
     # One row per file: the layouts are metadata, read on the driver.
-    for row in file_headers(spark, path, sep).collect():
-        cols = tuple(next(csv.reader(io.StringIO(row["header"].lstrip("﻿")), delimiter=sep)))
+    for row in file_headers(spark, path).collect():
+        cols = tuple(next(csv.reader(io.StringIO(row["header"].decode(encoding, "replace").lstrip("﻿")), delimiter=sep)))
         layouts.setdefault(cols, []).append(row["file_path"])
     skipped: list[str] = []
     frames: list[DataFrame] = []
@@ -113,12 +114,30 @@ def read_geojson_boundaries(spark: SparkSession, path: str, one_feature_per_line
     )
 
 
-def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+# Measures by the ids that the indicator API gives them.
+INDICATOR_MEASURES = {
+    "SP.POP.TOTL": "population_total",
+    "NY.GDP.MKTP.CD": "gdp_current_usd",
+    "NY.GDP.PCAP.CD": "gdp_percapita_current_usd",
+    "NY.GDP.MKTP.PP.CD": "gdp_ppp_current_intl",
+    "NY.GDP.PCAP.PP.CD": "gdp_percapita_ppp_current_intl",
+    "AG.LND.TOTL.K2": "area_km2",
+}
+
+
+def read_page_files(spark: SparkSession, path: str, measures: dict[str, str] | None = None) -> DataFrame:
     """Landed API answers, one JSON body per file, as the pages table:
     measure from the records' indicator id, page and per_page from the
     answer's header, fetched_at from the file's modification time, and a
-    stable page_id from the file path.  A page is bounded by the API's page
-    size, so one file per task is fine."""
+    stable page_id from the file path.  ``measures`` names the measure of each
+    indicator id (an id it lacks names itself); an answer without records, such
+    as an error, takes the id that its file path holds, if any.  A page is
+    bounded by the API's page size, so one file per task is fine."""
+    measures = INDICATOR_MEASURES if measures is None else measures
+    known = "|".join(re.escape(x) for x in sorted(measures, key=len, reverse=True))
+    in_path = F.regexp_extract("_path", f"({known})", 1) if known else F.lit("")
+    found = F.coalesce(F.get_json_object("body", "$[1][0].indicator.id"), F.nullif(in_path, F.lit("")))
+    names = F.create_map(*[F.lit(x) for pair in measures.items() for x in pair]) if measures else None
     raw = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
@@ -126,7 +145,7 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
     return raw.select(
         F.abs(F.xxhash64("_path")).alias("page_id"),
-        F.get_json_object("body", "$[1][0].indicator.id").alias("measure"),
+        (found if names is None else F.coalesce(F.try_element_at(names, found), found)).alias("measure"),
         F.get_json_object("body", "$[0].page").try_cast("int").alias("page"),
         F.get_json_object("body", "$[0].per_page").try_cast("int").alias("per_page"),
         F.col("_mtime").cast("timestamp_ntz").alias("fetched_at"),
@@ -216,18 +235,20 @@ def read_sheet_files(spark: SparkSession, path: str, encoding: str = "utf-8", se
     """Landed CSV files and .xlsx workbooks as sheet lines: (file_name,
     sheet_name, line_no, cells), every physical line of every sheet, blank
     lines and skipped cells kept as empty text.  Each file is decoded by one
-    task (a sheet is bounded), files spread over the cluster."""
+    task (a sheet is bounded), files spread over the cluster.  A file of
+    another type ends the job with an error that names it."""
     files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), "content")
 
     def decode(batches):
         import pandas as pd
 
         for pdf in batches:
-            out = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
-                lower = name.lower()
-                lines = _xlsx_lines(content) if lower.endswith(".xlsx") else _csv_lines(content, encoding, sep)
-                out += [(name, sheet, line_no, cells) for sheet, line_no, cells in lines]
-            yield pd.DataFrame(out, columns=["file_name", "sheet_name", "line_no", "cells"])
+                kind = name.lower().rpartition(".")[2]
+                if kind not in ("xlsx", "csv", "tsv", "txt"):
+                    raise ValueError(f"neither a CSV file nor an .xlsx workbook: {name}")
+                lines = _xlsx_lines(content) if kind == "xlsx" else _csv_lines(content, encoding, sep)
+                rows = [(name, *line) for line in lines]
+                yield pd.DataFrame(rows, columns=["file_name", "sheet_name", "line_no", "cells"])
 
     return files.mapInPandas(decode, SHEET_LINES_SCHEMA)

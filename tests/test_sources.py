@@ -4,6 +4,7 @@ import csv
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from atlaspark.operators.codes import clean_lookup
@@ -71,6 +72,31 @@ def test_page_files_round_trip(spark, odd, tmp_path):
     assert as_multiset(back.select(*cols).collect()) == as_multiset(table.select(*cols).collect())
 
 
+def test_page_files_name_measures_by_indicator_id(spark, tmp_path):
+    # Made-up answers in the API's form: one of records, one error.
+    record = {"indicator": {"id": "SP.POP.TOTL"}, "country": {"id": "AL", "value": "Aland"}, "date": "2000", "value": 5}
+    (tmp_path / "p1.json").write_text(json.dumps([{"page": 1, "per_page": 50}, [record]]))
+    (tmp_path / "AG.LND.TOTL.K2-p1.json").write_text(json.dumps([{"message": [{"id": "120"}]}]))
+    (tmp_path / "other.json").write_text(json.dumps([{"page": 1}, [record | {"indicator": {"id": "own_measure"}}]]))
+    pages = read_page_files(spark, str(tmp_path))
+    assert sorted(r.measure for r in pages.collect()) == ["area_km2", "own_measure", "population_total"]
+    assert {(r.measure, r.value) for r in flatten_pages(pages).collect()} == {("population_total", 5.0), ("own_measure", 5.0)}
+
+
+def test_headers_follow_the_encoding(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("année,pays\n2000,Élande\n", encoding="latin-1")
+    df, _ = read_csv_folder(spark, str(tmp_path), required=["année"], encoding="ISO-8859-1")
+    assert [(r["année"], r.pays) for r in df.collect()] == [("2000", "Élande")]
+
+
+def test_unsupported_sheet_files_are_named(spark, tmp_path):
+    from atlaspark.sources.files import read_sheet_files
+
+    (tmp_path / "old.xls").write_bytes(b"\xd0\xcf\x11\xe0")
+    with pytest.raises(Exception, match="old.xls"):
+        read_sheet_files(spark, str(tmp_path)).collect()
+
+
 def test_code_lookup_csv_keeps_codes_as_text(spark, tmp_path):
     path = tmp_path / "codes.csv"
     # Made-up lookup rows: a quoted name with a comma, the code NA, a leading zero.
