@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.functions.text import is_blank, slug_part
+from atlaspark.functions.text import is_blank, nan_to_null, normalize_code, slug_part
 from atlaspark.sources.series import SERIES, complete_rows, current_rows
 from atlaspark.sources.sinks import published
 from atlaspark.sources.tables import load
@@ -258,9 +258,10 @@ GROUP BY country HAVING count(*) >= 2
 def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series of the annual facts: first and last year, number of years
     and entity codes with a value, rows, and rows lacking a value or code."""
-    from atlaspark.plans.facts import consolidated_facts
+    from atlaspark.plans.facts import fact_rows
 
-    annual = consolidated_facts(spark, base_dir).filter(F.col("type") == "Annual")
+    annual = fact_rows(load(spark, base_dir, "series_files"))
+    annual = annual.withColumn("country_code", normalize_code("country_code")).withColumn("value", nan_to_null("value"))
     has = F.col("value").isNotNull()
     return annual.groupBy(*SERIES).agg(
         F.min("year").alias("first_year"),

@@ -281,5 +281,6 @@ def unit_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display unit of every (unit, type) pair of the facts."""
     from atlaspark.functions.labels import unit_label
 
-    pairs = consolidated_facts(spark, base_dir).select("unit", "type").distinct()
+    units = fact_rows(load(spark, base_dir, "series_files")).select("unit").distinct()
+    pairs = units.select("unit", F.explode(F.array(F.lit("Annual"), F.lit("Cumulative"))).alias("type"))
     return pairs.withColumn("label", unit_label("unit", "type"))

@@ -120,6 +120,8 @@ class LandingStore:
         new_state = renewed if prev is None else prev.join(touched, self.keys, "left_anti").unionByName(renewed)
         chosen = renewed.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
         rows = rows_fn(landed.join(chosen, self.on, "left_semi"))
+        if self.partition_by:  # gather each partition first, or every task writes a file for each
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
