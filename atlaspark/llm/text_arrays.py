@@ -114,10 +114,7 @@ def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
 
 def joined_ids(texts: list[list], known: dict, learn: Callable[[set], None]) -> list[bytes]:
     """The packed ids of each text's words in a row; ``learn`` adds words that ``known`` lacks."""
-    found = [list(map(known.get, words)) for words in texts]
-    gaps = [i for i, ids in enumerate(found) if None in ids]
-    if gaps:
-        learn({word for i in gaps for word, ids in zip(texts[i], found[i]) if ids is None})
-        for i in gaps:
-            found[i] = map(known.__getitem__, texts[i])
-    return [b"".join(ids) for ids in found]
+    new = set().union(*texts).difference(known)
+    if new:
+        learn(new)
+    return [b"".join(map(known.__getitem__, words)) for words in texts]
