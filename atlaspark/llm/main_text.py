@@ -4,12 +4,14 @@ A page is stripped to its text blocks in page order. Text of menus, headers,
 footers, sidebars, notices, adverts, forms and reader comments counts as
 nothing, so the summed text length over a sliding window of blocks stays low
 around the article and surges where it starts. The text between the surge and
-the dive that follows it is kept whole.
+the dive that follows it is kept whole. The strongest run of text is kept however
+short it is, and so is all other text in the element that holds it.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -22,7 +24,7 @@ from atlaspark.sources.tables import load
 
 #: Blocks in a sliding window.
 WINDOW = 3
-#: Without an article element, a run of blocks counts as article text if one of its windows holds so many characters.
+#: Beside the strongest run and its element, a run of blocks counts as article text if one of its windows holds so many characters.
 SURGE_CHARS = 80
 
 _TOKEN = re.compile(
@@ -60,18 +62,27 @@ def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(not OUTSIDE_NAMES.isdisjoint(_WORD.findall(value.lower())) for value in _NAMED.findall(attributes))
 
 
-def text_blocks(html: str) -> list[tuple[str, bool, bool]]:
-    """(text, is outside, is in an article element) of each non-empty block in page order."""
-    blocks: list[tuple[str, bool, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, outside, article; an element takes over what holds it
+@dataclass(slots=True)
+class Element:
+    """An element that holds blocks; outside and article are taken over from what holds it."""
+
+    parent: int
+    outside: bool = False
+    article: bool = False
+
+
+def text_blocks(html: str) -> tuple[list[tuple[str, int]], list[Element]]:
+    """The non-empty blocks in page order, each with the position of its element, and the elements; the first is the page."""
+    blocks: list[tuple[str, int]] = []
+    elements = [Element(0)]
+    open_tags: list[tuple[str, int]] = []  # tag, and the element around it
     parts: list[str] = []
-    outside = article = False
-    at = 0
+    here = at = 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((text, outside, article))
+            blocks.append((text, here))
         parts.clear()
 
     for found in _TOKEN.finditer(html):
@@ -80,45 +91,70 @@ def text_blocks(html: str) -> list[tuple[str, bool, bool]]:
         tag = (found[3] or "").lower()
         if not tag:
             continue
+        around = elements[here]
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
-            if not found[2] and not (tag not in VOID and _is_outside(tag, found[4], article)):
+            if not found[2] and not (tag not in VOID and _is_outside(tag, found[4], around.article)):
                 continue
-            if found[2] and not any(name == tag for name, _, _ in open_tags):
+            if found[2] and not any(name == tag for name, _ in open_tags):
                 continue
         end_block()
         if found[2]:
             for depth in range(len(open_tags) - 1, -1, -1):
                 if open_tags[depth][0] == tag:
-                    _, outside, article = open_tags[depth]
+                    here = open_tags[depth][1]
                     del open_tags[depth:]
                     break
-        elif tag not in VOID and tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or _is_outside(tag, found[4], article):
+        elif tag not in VOID and tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or _is_outside(tag, found[4], around.article):
             if tag not in VOID and not found[4].endswith("/"):
-                open_tags.append((tag, outside, article))
-                outside = outside or _is_outside(tag, found[4], article)
-                article = article or tag in ARTICLE
+                open_tags.append((tag, here))
+                elements.append(Element(here, around.outside or _is_outside(tag, found[4], around.article), around.article or tag in ARTICLE))
+                here = len(elements) - 1
     parts.append(html[at:])
     end_block()
-    return blocks
+    return blocks, elements
+
+
+def _holders(element: int, elements: list[Element]) -> list[int]:
+    """An element and all around it, from the page inwards."""
+    found = [element]
+    while found[-1]:
+        found.append(elements[found[-1]].parent)
+    return found[::-1]
+
+
+def _container(own: list[int], elements: list[Element]) -> int:
+    """The innermost element around all blocks whose elements are given."""
+    shared = _holders(own[0], elements)
+    for element in set(own[1:]):
+        shared = [a for a, b in zip(shared, _holders(element, elements)) if a == b]
+    return shared[-1]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by two newlines; empty if the page has none (or is null)."""
-    blocks = text_blocks(html or "")
-    marked = any(article and not outside for _, outside, article in blocks)
-    sizes = np.array([0 if outside or (marked and not article) else len(text) for text, outside, article in blocks], np.int64)
+    blocks, elements = text_blocks(html or "")
+    marked = any(elements[own].article and not elements[own].outside for _, own in blocks)
+    sizes = np.array([0 if elements[own].outside or (marked and not elements[own].article) else len(text) for text, own in blocks], np.int64)
     if not sizes.any():
         return ""
+    if marked:
+        return "\n\n".join(text for (text, _), size in zip(blocks, sizes) if size)
     # Sum over the window of blocks that starts at each block, and at each place before the first.
     sums = np.convolve(sizes, np.ones(WINDOW, np.int64))
-    kept = np.zeros(len(sizes), bool)
     filled = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
-    for surge, dive in zip(filled[::2], filled[1::2]):  # the sums rise from zero at surge and are back at dive
-        if marked or sums[surge:dive].max() >= SURGE_CHARS:
-            kept[surge : dive - WINDOW + 1] = True
-    return "\n\n".join(text for (text, _, _), size, keep in zip(blocks, sizes, kept) if size and keep)
+    # The sums rise from zero at a surge and are back at the dive.
+    runs = [([i for i in range(surge, dive - WINDOW + 1) if sizes[i]], sums[surge:dive].max()) for surge, dive in zip(filled[::2], filled[1::2])]
+    strongest = max(runs, key=lambda run: run[1])[0]
+    container = _container([blocks[i][1] for i in strongest], elements)
+    kept = []
+    for run, strength in runs:
+        if run is strongest or strength >= SURGE_CHARS:
+            kept += run
+        else:
+            kept += [i for i in run if container in _holders(blocks[i][1], elements)]
+    return "\n\n".join(blocks[i][0] for i in kept)
 
 
 @F.arrow_udf(StringType())
