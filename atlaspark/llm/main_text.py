@@ -44,31 +44,74 @@ OUTSIDE = frozenset("nav footer aside form button select menu dialog head".split
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold the article where a page has them.
 ARTICLE = frozenset("article main".split())
-# Words of class, id and role values that mark text around an article.
+# Whole names in class, id and role values that mark text around an article.
 OUTSIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
-    "disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted related respond share sharing "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs contentinfo cookie cookies footer masthead menu "
+    "nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsor sponsored subscribe widget "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper cookie-banner cookie-bar cookie-consent cookie-notice footer-widgets main-menu "
+    "main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-links "
+    "related-posts share-buttons share-links sharing-buttons side-bar sidebar-left sidebar-right site-footer site-navigation social-icons "
+    "social-links social-share top-nav widget-area".split()
 )
-_WORD = re.compile(r"[a-z]+")
+# The same for readers' comments, which may be longer than the article.
+COMMENT_NAMES = frozenset("comment comments comment-body comment-form comment-list comments-area comments-section disqus disqus_thread respond".split())
+# Elements whose end tag may be left out, and the open ones that each of them ends.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+# Elements that may stand inside a paragraph without ending it, and those that what is inside cannot end.
+IN_PARAGRAPH = INLINE | frozenset("area audio button canvas embed input link map meta meter object output param picture progress select source track video".split())
+HOLDERS = frozenset("ul ol menu dl table select button object".split())
 
 
-def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's text is not the article's. A header inside an article is the article's own."""
-    if tag in OUTSIDE or (tag == "header" and not in_article):
-        return True
-    if tag in ("body", "html") or "=" not in attributes:
-        return False
-    return any(not OUTSIDE_NAMES.isdisjoint(_WORD.findall(value.lower())) for value in _NAMED.findall(attributes))
+def _names(attributes: str) -> set[str]:
+    """The names in class, id and role values, in lower case."""
+    if "=" not in attributes:
+        return set()
+    return {name for value in _NAMED.findall(attributes) for name in value.strip("\"'").lower().split()}
 
 
 @dataclass(slots=True)
 class Element:
-    """An element that holds blocks; outside and article are taken over from what holds it."""
+    """An element that holds blocks; outside and article are taken over from what holds it.
+
+    ``named`` and ``commented`` say whether its own names mark text around an article, and readers' comments.
+    """
 
     parent: int
+    tag: str = ""
     outside: bool = False
     article: bool = False
+    named: bool = False
+    commented: bool = False
+
+
+def _apply_names(blocks: list[tuple[str, int]], elements: list[Element]) -> None:
+    """Set elements outside by their names, except those that hold the article or most of the page's text.
+
+    Blocks weigh by the square of their length, as menus have many short ones. An
+    element of few blocks holds most only where no other text is left, so that an advert does not
+    outweigh a short article. Comments may well be most of a page; their name fails
+    only where they hold the page's article elements too, or all of its text.
+    """
+    if not any(element.named or element.commented for element in elements):
+        return
+    weight, count, articles, marked = ([0] * len(elements) for _ in range(4))
+    for text, own in blocks:
+        if not elements[own].outside:
+            weight[own] += len(text) ** 2
+            count[own] += 1
+            marked[own] += len(text) ** 2 * elements[own].article
+    for i in range(len(elements) - 1, 0, -1):  # what is inside an element comes after it
+        articles[i] += elements[i].tag in ARTICLE
+        for sums in (weight, count, articles, marked):
+            sums[elements[i].parent] += sums[i]
+    for i, element in enumerate(elements):
+        most = 2 * weight[i] > weight[0]
+        alone = articles[i] == articles[0]  # no article element elsewhere
+        if element.commented:
+            holds = most and alone and (articles[i] > 0 or weight[i] == weight[0])
+        else:
+            holds = (articles[i] and 2 * marked[i] > marked[0]) or (most and (count[i] >= WINDOW or (alone and weight[i] == weight[0])))
+        element.outside |= elements[element.parent].outside or ((element.named or element.commented) and not holds)
 
 
 def text_blocks(html: str) -> tuple[list[tuple[str, int]], list[Element]]:
@@ -91,11 +134,12 @@ def text_blocks(html: str) -> tuple[list[tuple[str, int]], list[Element]]:
         tag = (found[3] or "").lower()
         if not tag:
             continue
-        around = elements[here]
+        names = set() if found[2] or tag in VOID or tag in ("body", "html") else _names(found[4])
+        named, commented = not OUTSIDE_NAMES.isdisjoint(names), not COMMENT_NAMES.isdisjoint(names)
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
-            if not found[2] and not (tag not in VOID and _is_outside(tag, found[4], around.article)):
+            if not found[2] and not named and not commented:
                 continue
             if found[2] and not any(name == tag for name, _ in open_tags):
                 continue
@@ -106,13 +150,25 @@ def text_blocks(html: str) -> tuple[list[tuple[str, int]], list[Element]]:
                     here = open_tags[depth][1]
                     del open_tags[depth:]
                     break
-        elif tag not in VOID and tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or _is_outside(tag, found[4], around.article):
-            if tag not in VOID and not found[4].endswith("/"):
-                open_tags.append((tag, here))
-                elements.append(Element(here, around.outside or _is_outside(tag, found[4], around.article), around.article or tag in ARTICLE))
-                here = len(elements) - 1
+            continue
+        ended = ENDS.get(tag, ()) if tag in IN_PARAGRAPH else ("p", *ENDS.get(tag, ()))
+        for depth in range(len(open_tags) - 1, -1, -1) if ended else ():
+            if open_tags[depth][0] in HOLDERS:
+                break
+            if open_tags[depth][0] in ended:
+                here = open_tags[depth][1]
+                del open_tags[depth:]
+        if tag in VOID or found[4].endswith("/"):
+            continue
+        open_tags.append((tag, here))
+        around = elements[here]
+        outside = tag in OUTSIDE or (tag == "header" and not around.article)  # a header inside an article is the article's own
+        if outside or named or commented or not (tag == "p" or tag in ENDS):
+            elements.append(Element(here, tag, around.outside or outside, around.article or tag in ARTICLE, named, commented))
+            here = len(elements) - 1
     parts.append(html[at:])
     end_block()
+    _apply_names(blocks, elements)
     return blocks, elements
 
 
