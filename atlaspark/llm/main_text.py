@@ -5,7 +5,8 @@ footers, sidebars, notices, adverts, forms and reader comments counts as
 nothing, so the summed text length over a sliding window of blocks stays low
 around the article and surges where it starts. The text between the surge and
 the dive that follows it is kept whole. The strongest run of text is kept however
-short it is, and so is all other text in the element that holds it.
+short it is, and so is all other text in the element that holds it. Where article
+elements hold the strongest surge of a page, their text is the article's, and no other.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ INLINE = frozenset(
 OUTSIDE = frozenset("nav footer aside form button select menu dialog head".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that hold the article where a page has them.
+# Elements that hold the article, unless text elsewhere surges higher: they may be mere teasers.
 ARTICLE = frozenset("article main".split())
 # Whole names in class, id and role values that mark text around an article.
 OUTSIDE_NAMES = frozenset(
@@ -191,14 +192,15 @@ def _container(own: list[int], elements: list[Element]) -> int:
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by two newlines; empty if the page has none (or is null)."""
     blocks, elements = text_blocks(html or "")
-    marked = any(elements[own].article and not elements[own].outside for _, own in blocks)
-    sizes = np.array([0 if elements[own].outside or (marked and not elements[own].article) else len(text) for text, own in blocks], np.int64)
+    sizes = np.array([0 if elements[own].outside else len(text) for text, own in blocks], np.int64)
     if not sizes.any():
         return ""
-    if marked:
-        return "\n\n".join(text for (text, _), size in zip(blocks, sizes) if size)
     # Sum over the window of blocks that starts at each block, and at each place before the first.
-    sums = np.convolve(sizes, np.ones(WINDOW, np.int64))
+    window = np.ones(WINDOW, np.int64)
+    sums = np.convolve(sizes, window)
+    marked = np.array([elements[own].article for _, own in blocks])
+    if (sizes * marked).any() and np.convolve(sizes * marked, window).max() >= np.convolve(sizes * ~marked, window).max():
+        return "\n\n".join(text for (text, _), size in zip(blocks, sizes * marked) if size)
     filled = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
     # The sums rise from zero at a surge and are back at the dive.
     runs = [([i for i in range(surge, dive - WINDOW + 1) if sizes[i]], sums[surge:dive].max()) for surge, dive in zip(filled[::2], filled[1::2])]
