@@ -248,13 +248,20 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, size: int =
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each class of similar documents: the one whose doc_id is the class's.
+    """``docs`` with one row of each class of similar documents: one with the smallest doc_id, or without id if none has one.
 
-    Of rows that share that doc_id, one stays for each different text that is in
-    no other class. Documents without id, and those without words, all stay.
+    Rows count by themselves, whether or not they share an id. Those without words
+    are similar to none, so they all stay.
     """
-    classes = similar_documents(docs).where("doc_id is null or doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes, docs["doc_id"].eqNullSafe(classes["doc_id"]), "left_semi")
+    spark = docs.sparkSession
+    folder = run_folder(spark, "one_of_each")
+    row = max(docs.columns, key=len) + "_row"  # longer than any column's name, so it is none of them
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    # Ids that no two rows share, in the order in which rows are preferred.
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"), F.col(row).alias("row"))
+    classes = similar_documents(rows.select(own.alias("doc_id"), "text"))
+    return rows.join(classes.where("doc_id.row = class_id.row").select(F.col("doc_id.row").alias(row)), row, "left_semi").drop(row)
 
 
 def join_similar(spark: SparkSession, base_dir: str) -> DataFrame:
