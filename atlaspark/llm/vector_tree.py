@@ -4,7 +4,8 @@ A tree of centroids is fitted on a bounded sample; every vector is filed under
 the leaf it descends to. A query visits leaves best bin first: a priority queue
 holds the nodes seen so far, and the one whose centroid is most similar to the
 query opens next. How many leaves to visit is widened on sample queries until
-their recall against brute force reaches a target.
+their recall against brute force reaches a target. A query whose leaves hold too
+few vectors goes on to further ones.
 """
 
 from __future__ import annotations
@@ -55,14 +56,15 @@ class Tree:
                 todo |= {int(child): rows[nearest == i] for i, child in enumerate(below)}
         return at
 
-    def leaves_for(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first leaves of a best-bin-first search."""
-        heap, found = [(0.0, 0)], []
-        while heap and len(found) < visits:
+    def leaves_for(self, query: np.ndarray, visits: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first leaves of a best-bin-first search: ``visits``, and more until they hold ``least`` vectors by ``sizes``."""
+        heap, found, held = [(0.0, 0)], [], 0
+        while heap and (len(found) < visits or held < least):
             _, node = heapq.heappop(heap)
             below = self.children[node]
             if not len(below):
                 found.append(node)
+                held += int(sizes[node]) if sizes is not None else 0
             for closeness, child in zip((self.centroids[below] @ query).tolist(), below.tolist()) if len(below) else ():
                 heapq.heappush(heap, (-closeness, child))
         return found
@@ -182,14 +184,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     def leaf_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(shared.value.leaf_of(_unit(_rows(embeddings))).astype(np.int32))
 
-    @F.arrow_udf("array<int>")
-    def leaves_for(embeddings: pa.Array) -> pa.Array:
-        tree = shared.value
-        return pa.array([tree.leaves_for(query, tree.visits) for query in _unit(_rows(embeddings))], pa.list_(pa.int32()))
-
     filed = usable_rows.select(F.monotonically_increasing_id().alias("row"), "vec_id", "embedding", is_query.alias("is_query"))
     filed.withColumn("leaf", leaf_of("embedding")).write.parquet(f"{folder}/vectors")
     filed = spark.read.parquet(f"{folder}/vectors")
+    sizes_of = np.zeros(len(tree.children), np.int64)
+    for leaf, count in filed.groupBy("leaf").count().collect():
+        sizes_of[leaf] = count
+
+    @F.arrow_udf("array<int>")
+    def leaves_for(embeddings: pa.Array) -> pa.Array:
+        tree = shared.value  # a query may meet itself, so one vector more than it needs
+        return pa.array([tree.leaves_for(query, tree.visits, sizes_of, k + 1) for query in _unit(_rows(embeddings))], pa.list_(pa.int32()))
+
     visits = filed.where("is_query").select("row", "vec_id", "embedding", F.explode(leaves_for("embedding")).alias("leaf"))
     visits.write.parquet(f"{folder}/visits")
     visits = spark.read.parquet(f"{folder}/visits")
