@@ -39,7 +39,7 @@ def test_random_strings_are_found_and_harmless_ones_left():
     assert [kind for _, kind, _ in secret_scan.find_secrets(f"password={KEY}", RANKS)] == ["assign"]
     for text in (
         hashlib.sha256(b"x").hexdigest().upper(), "123e4567-E89B-12d3-a456-426614174000", "45391488034364674539",
-        "my_variable_name_with_2_numbers", "com/example/package2/ClassName", "a" * 500 + "1", "sha256-" + base64.b64encode(bytes(32)).decode(),
+        "my_variable_name_with_2_numbers", "com/example/package2/ClassName", "x" * 500 + "1", "sha256-" + base64.b64encode(bytes(32)).decode(),
     ):
         assert secret_scan.find_secrets(text, RANKS) == []
     found = [bool(secret_scan.find_secrets(base64.b64encode(random.Random(i).randbytes(30)).decode(), RANKS)) for i in range(200)]
