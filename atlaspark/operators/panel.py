@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The six covariate measures fetched per entity and year.
@@ -17,9 +17,10 @@ MEASURES = [
     "area_km2",
 ]
 
-# One record of a page's record list; numbers are read as text and cast, so
-# a quoted number or an odd token nulls one field rather than the record list.
-RECORD_SCHEMA = "array<struct<country:struct<id:string,value:string>,date:string,value:string>>"
+# One record of a page's record list, each parsed by itself, so that an odd one
+# costs no other; numbers are read as text and cast, so that a quoted number or
+# an odd token nulls one field.
+RECORD_SCHEMA = "struct<country:struct<id:string,value:string>,date:string,value:string>"
 
 
 def page_records_text(body: str | Column = "body") -> Column:
@@ -54,10 +55,10 @@ def page_problem(body: str | Column = "body") -> Column:
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row per record of each counted page: ``page_id, position, measure,
     country_code, country, year, value`` plus ``fetched_at``."""
-    recs = F.from_json(page_records_text("body"), RECORD_SCHEMA)
+    texts = F.from_json(page_records_text("body"), "array<string>")
     exploded = pages.filter(page_counts("body")).select(
-        "page_id", "measure", "fetched_at", F.posexplode(recs).alias("position", "r")
-    )
+        "page_id", "measure", "fetched_at", F.posexplode(texts).alias("position", "text")
+    ).withColumn("r", F.from_json("text", RECORD_SCHEMA))
     return exploded.select(
         "page_id",
         F.col("position").cast("int").alias("position"),
@@ -144,6 +145,25 @@ def assemble_panel(records: DataFrame, start: int = 1850, end: int = 2025) -> Da
     )
 
 
+def fill_gaps(panel: DataFrame, measures=MEASURES) -> DataFrame:
+    """Nulls between two known years of an entity's measure put on the straight
+    line between the nearest two; ``filled_<measure>`` marks them.  Years before
+    the first or after the last known one stay null."""
+    past = Window.partitionBy("country_code").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    future = Window.partitionBy("country_code").orderBy("year").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    known = {m: F.when(F.col(m).isNotNull(), F.struct("year", F.col(m).alias("value"))) for m in measures}
+    ends = {f"_from_{m}": F.last(known[m], ignorenulls=True).over(past) for m in measures}
+    ends |= {f"_to_{m}": F.first(known[m], ignorenulls=True).over(future) for m in measures}
+    out = panel.withColumns(ends)
+    line = {
+        m: F.col(f"_from_{m}.value") + (F.col(f"_to_{m}.value") - F.col(f"_from_{m}.value"))
+        * (F.col("year") - F.col(f"_from_{m}.year")) / F.nullif(F.col(f"_to_{m}.year") - F.col(f"_from_{m}.year"), F.lit(0))
+        for m in measures
+    }
+    filled = {f"filled_{m}": F.col(m).isNull() & line[m].isNotNull() for m in measures}
+    return out.withColumns(filled | {m: F.coalesce(F.col(m), line[m]) for m in measures}).drop(*ends)
+
+
 @dataclass(frozen=True)
 class NormSpec:
     """value_norm_<name> = value / (denominator / divisor); unit_norm_<name> = unit + suffix."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.functions.text import is_blank, nan_to_null, normalize_code, slug_part
+from atlaspark.operators.units import convert_units
 from atlaspark.sources.series import SERIES, complete_rows, current_rows
 from atlaspark.sources.sinks import published
 from atlaspark.sources.tables import load
@@ -212,18 +213,9 @@ def convert_series_units(
     series beside the input.  Rules match on the current unit and the input
     is never rewritten, so a rerun cannot convert twice."""
     cur = current(spark, base_dir).drop("note")
-    rules = load(spark, base_dir, "unit_rules")
-    usable = rules.filter(~is_blank("to_unit"))
-    best = usable.groupBy(*SERIES, F.col("from_unit").alias("unit")).agg(
-        F.max_by(F.struct("rule_id", "factor", "to_unit"), "rule_id").alias("r")
-    )
-    joined = cur.join(best, [*SERIES, "unit"], "left")
-    hit = F.col("r").isNotNull()
-    out = joined.select(
-        "file_name", "landed_at", "year", "country",
-        F.when(hit, F.col("value") * F.col("r.factor")).otherwise(F.col("value")).alias("value"),
-        F.when(hit, F.col("r.to_unit")).otherwise(F.col("unit")).alias("unit"),
-        *SERIES, "country_code", F.col("r.rule_id").alias("rule_id"),
+    converted = convert_units(cur, load(spark, base_dir, "unit_rules"))
+    out = converted.select(
+        "file_name", "landed_at", "year", "country", "value", "unit", *SERIES, "country_code", "rule_id"
     )
     return published(spark, out, "convert_series_units", out_dir, overwrite=overwrite)
 

@@ -7,11 +7,13 @@ file and emits each row twice: as ``Annual`` with its value and as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.functions.text import nan_to_null, normalize_code
-from atlaspark.operators.panel import normalize
+from atlaspark.operators.panel import NORM_SPECS, NormSpec, normalize
 from atlaspark.operators.windows import running_total
 from atlaspark.plans.panel import PANEL_SQL, panel_values
 from atlaspark.session import run_folder
@@ -190,18 +192,19 @@ def consolidate_series_folder(
     return published(spark, sorted_facts, "consolidate_series_folder", f"{root}/facts", overwrite=overwrite)
 
 
-def normalized_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalize(consolidated_facts(spark, base_dir), panel_values(spark, base_dir))
+def normalized_facts(spark: SparkSession, base_dir: str, specs: Sequence[NormSpec] = NORM_SPECS) -> DataFrame:
+    return normalize(consolidated_facts(spark, base_dir), panel_values(spark, base_dir), specs)
 
 
 def build_normalized_facts(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False,
+    specs: Sequence[NormSpec] = NORM_SPECS,
 ) -> DataFrame:
-    """Consolidated facts joined to the covariate panel with seven normalized
-    values and their units, written as a table partitioned by type and
+    """Consolidated facts joined to the covariate panel with a normalized value
+    and its unit for each of ``specs``, written as a table partitioned by type and
     sorted by slice, so map requests prune to the files and row groups of
     their slice."""
-    df = normalized_facts(spark, base_dir)
+    df = normalized_facts(spark, base_dir, specs)
     # Range partitioning splits a large series across files by year, and
     # leaves every file sorted by slice.
     df = df.repartitionByRange("type", *SERIES, "year").sortWithinPartitions("type", *SERIES, "year")

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from atlaspark.operators.panel import (
     MEASURES,
+    RATIOS,
     assemble_panel,
+    fill_gaps,
     measure_values,
     dense_grid as grid_of,
     entity_names,
     flatten_pages,
     page_counts,
     page_problem,
+    with_ratios,
 )
 from atlaspark.session import run_folder
+from atlaspark.sources.files import INDICATOR_MEASURES
 from atlaspark.sources.sinks import published, write_csv
 from atlaspark.sources.tables import load
 
@@ -62,6 +66,19 @@ def build_covariate_panel(
     return published(spark, panel, "build_covariate_panel", out_dir, overwrite=overwrite)
 
 
+def fill_covariate_gaps(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """The dense panel with gaps between known years filled and marked, and the
+    ratios of the filled values, so that more facts find a denominator.  Pages
+    that name their measure by its indicator id count under the measure's name."""
+    names = F.create_map(*[F.lit(x) for pair in INDICATOR_MEASURES.items() for x in pair])
+    records = page_records(spark, base_dir).withColumn("measure", F.coalesce(F.try_element_at(names, "measure"), "measure"))
+    panel = fill_gaps(assemble_panel(records).select("country_code", "year", "country", *MEASURES))
+    out = with_ratios(panel).select("country_code", "year", "country", *MEASURES, *[f"filled_{m}" for m in MEASURES], *RATIOS)
+    return published(spark, out, "fill_covariate_gaps", out_dir, overwrite=overwrite)
+
+
 def panel_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per measure and year: entities in the panel, how many lack the measure, and the share."""
     panel = covariate_panel(spark, base_dir)

@@ -295,7 +295,7 @@ def slice_coverage_approx(spark: SparkSession, base_dir: str, sketch_bits: int =
 
 
 def region_rollup_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per series, year and country code that has regions (codes
+    """Per series, year, unit and country code that has regions (codes
     '<country>-<digits>'): the country's own value, the sum over its regions,
     how many region rows reported, and the gap between the two.  Both sides
     are partial sums per (series, year, code) before the join."""
@@ -303,15 +303,15 @@ def region_rollup_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     parent = F.regexp_extract("country_code", r"^([^-]+)-\d+$", 1)
     regions = (
         f.withColumn("parent", parent).filter(F.col("parent") != "")
-        .groupBy(*SLICE, F.col("parent").alias("country_code"))
+        .groupBy(*SLICE, "unit", F.col("parent").alias("country_code"))
         .agg(F.sum("value").alias("regions_value"), F.count(F.lit(1)).alias("region_rows"))
     )
-    countries = f.filter(~F.col("country_code").contains("-")).groupBy(*SLICE, "country_code").agg(
+    countries = f.filter(~F.col("country_code").contains("-")).groupBy(*SLICE, "unit", "country_code").agg(
         F.sum("value").alias("country_value")
     )
-    joined = join_on(regions, countries, [*SLICE, "country_code"], "left")
+    joined = join_on(regions, countries, [*SLICE, "unit", "country_code"], "left")
     return joined.select(
-        *SLICE, "country_code", "country_value", "regions_value", "region_rows",
+        *SLICE, "unit", "country_code", "country_value", "regions_value", "region_rows",
         (F.col("country_value") - F.col("regions_value")).alias("gap"),
     )
 
@@ -319,16 +319,17 @@ def region_rollup_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 REGION_ROLLUP_GAPS_SQL = FACTS_SQL + r"""
 , present AS (SELECT * FROM facts WHERE value IS NOT NULL)
 , regions AS (
-  SELECT category, indicator, source, year, regexp_extract(country_code, '^([^-]+)-\d+$', 1) AS country_code,
+  SELECT category, indicator, source, year, unit, regexp_extract(country_code, '^([^-]+)-\d+$', 1) AS country_code,
          sum(value) AS regions_value, count(*) AS region_rows
   FROM present WHERE regexp_extract(country_code, '^([^-]+)-\d+$', 1) <> '' GROUP BY ALL
 ), countries AS (
-  SELECT category, indicator, source, year, country_code, sum(value) AS country_value
+  SELECT category, indicator, source, year, unit, country_code, sum(value) AS country_value
   FROM present WHERE NOT contains(country_code, '-') GROUP BY ALL
 )
-SELECT r.category, r.indicator, r.source, r.year, r.country_code, c.country_value, r.regions_value, r.region_rows,
+SELECT r.category, r.indicator, r.source, r.year, r.unit, r.country_code, c.country_value, r.regions_value, r.region_rows,
        c.country_value - r.regions_value AS gap
 FROM regions r LEFT JOIN countries c
   ON r.category IS NOT DISTINCT FROM c.category AND r.indicator IS NOT DISTINCT FROM c.indicator
  AND r.source IS NOT DISTINCT FROM c.source AND r.year = c.year AND r.country_code = c.country_code
+ AND r.unit IS NOT DISTINCT FROM c.unit
 """
