@@ -1,13 +1,13 @@
 """Language identification by prediction by partial matching over bytes.
 
 Each language has a variable-order context tree: how often each byte followed
-each context of up to ``order`` bytes in its training texts. A byte costs
+each context of up to ``ORDER`` bytes in its training texts. A byte costs
 -log2 of its probability after the longest known context; a byte not seen there
 pays the context's escape probability (new symbols over all symbols plus new
 symbols) and is looked up after the next shorter context, down to a uniform
-choice of 256. The statistics are frozen after training, so every byte's cost
-in every language is tabulated once, and a text's code length in a language is
-an exact sum over all its bytes. The language with the shortest code wins.
+choice of 256. The statistics are frozen after training and hold only what each
+language has seen. A text's code length in a language is an exact sum over all
+its bytes. The language with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -20,27 +20,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.llm.text_arrays import pieces, utf8_column
+from atlaspark.session import run_folder
 from atlaspark.sources.tables import load
 
 #: Contexts hold up to so many bytes.
 ORDER = 3
 #: Expected number of labelled documents per language that the trees are fitted on.
 FIT_DOCUMENTS = 3000
-#: The cost table of a model has at most about so many bytes; the rarest contexts give way.
-TABLE_BYTES = 32 << 20
+#: Bytes of texts whose grams are looked up at once.
+PIECE_BYTES = 2 << 20
 
 PREDICTION = "language string, score double, bits_per_byte double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Frozen code lengths: ``costs[row[context] * len(symbols) + symbol]`` has a value per language."""
+    """Frozen code lengths in bits, by the number of context bytes.
+
+    ``seen[order]`` has the ascending keys and costs of bytes seen after a context: the language's number, then the
+    context's bytes and the byte. ``escapes[order]`` has those of the contexts, for all other bytes.
+    """
 
     languages: list[str]
-    symbols: np.ndarray  # 256 bytes -> symbol; bytes never seen share the last one
-    width: int  # number of symbols
-    rows: np.ndarray  # context of ORDER symbols -> row of the longest known context
-    costs: np.ndarray  # bits, (rows * width, languages)
+    seen: list[tuple[np.ndarray, np.ndarray]]
+    escapes: list[tuple[np.ndarray, np.ndarray]]
 
 
 def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +54,15 @@ def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, at
 
 
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Every byte of the texts with the ORDER bytes before it, packed in an integer."""
+    padded, at = _padded(data, offsets)
+    packed = np.zeros(len(at), np.int64)
+    for back in range(ORDER, -1, -1):
+        packed = packed << 8 | padded[at - back]
+    return packed
+
+
 def _count_grams(batches):
     """Counts of each language's runs of ORDER + 1 bytes, packed in an integer, by piece of a batch."""
     for batch in batches:
@@ -58,11 +70,7 @@ def _count_grams(batches):
         for language in sorted(set(languages)):
             data, offsets = utf8_column(batch.column(1).filter(pa.array(languages == language)))
             for _, _, part, ends in pieces(data, offsets):
-                padded, at = _padded(part, ends)
-                packed = np.zeros(len(at), np.int64)
-                for back in range(ORDER, -1, -1):
-                    packed = packed << 8 | padded[at - back]
-                grams, counts = np.unique(packed, return_counts=True)
+                grams, counts = np.unique(_grams(part, ends), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["language", "gram", "n"]
                 )
@@ -78,13 +86,13 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", fit_documen
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("language"), F.col(text).alias("text"), F.xxhash64(*labelled.columns).alias("draw")
     )
-    # One row per language; as literals they keep the texts where they are.
-    totals = known.groupBy("language").agg(F.count("*").alias("documents")).collect()
-    share = F.lit(0)
-    for language, documents in totals:
-        share = F.when(F.col("language") == language, int(min(1.0, fit_documents / documents) * (1 << 30))).otherwise(share)
+    # Read back, the shares have a known size: while they are few, Spark sends them to the texts instead of moving those.
+    share = F.least(F.lit(1.0), fit_documents / F.count("*")) * (1 << 30)
+    folder = run_folder(labelled.sparkSession, "language_shares")
+    known.groupBy("language").agg(share.cast("long").alias("share")).write.parquet(folder)
+    known = known.join(labelled.sparkSession.read.parquet(folder), "language")
     counts = (
-        known.where(F.pmod("draw", F.lit(1 << 30)) < share)
+        known.where(F.pmod("draw", F.lit(1 << 30)) < F.col("share"))
         .select("language", "text")
         .mapInArrow(_count_grams, "language string, gram long, n long")
         .groupBy("language", "gram")
@@ -95,58 +103,53 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", fit_documen
 
 
 def tabulate(language: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel:
-    """Every byte's cost after every known context in every language, from gram counts."""
+    """The code lengths of all languages, from counts of their grams."""
     languages, language = np.unique(language.astype(str), return_inverse=True)
-    runs = np.stack([gram >> (8 * back) & 255 for back in range(ORDER, -1, -1)])  # context bytes, then the coded byte
-    seen = np.unique(runs)
-    width, kinds = len(seen) + 1, len(languages)
-    symbols = np.full(256, width - 1, np.int32)
-    symbols[seen] = np.arange(len(seen))
-    if not kinds:
-        return LanguageModel([], symbols, width, np.zeros(width**ORDER, np.int32), np.zeros((width, 0), np.float32))
-    runs = symbols[runs]
-    most = max(1, TABLE_BYTES // (4 * width * kinds))
-
-    tables = [np.full((1, width, kinds), 1 / 256, np.float32)]  # no context known: any byte
-    rows, made = np.zeros(1, np.int32), 1
+    seen, escapes = [], []
     for order in range(ORDER + 1):
-        code = np.zeros(len(gram), np.int64)
-        for symbol in runs[ORDER - order : ORDER]:
-            code = code * width + symbol
-        contexts, which, = np.unique(code, return_inverse=True)
-        use = np.ones(len(gram), bool)
-        if len(contexts) > most:
-            common = np.sort(np.argsort(-np.bincount(which, n), kind="stable")[:most])
-            use = np.isin(which, common)
-            contexts, which = contexts[common], np.searchsorted(common, which)
-        cell = (which[use] * width + runs[ORDER][use]) * kinds + language[use]
-        counts = np.bincount(cell, n[use], len(contexts) * width * kinds).astype(np.float32).reshape(-1, width, kinds)
-        total, new = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True, dtype=np.float32)
-        escape = np.where(total > 0, new / np.maximum(total + new, 1), 1).astype(np.float32)
-        if order:
-            rows = np.tile(rows, width)  # by default a context is known as its next shorter one is
-        shorter = np.concatenate(tables)[rows[contexts]] if order else tables[0]
-        tables.append(np.where(counts > 0, counts / np.maximum(total + new, 1), escape * shorter).astype(np.float32))
-        rows[contexts] = made + np.arange(len(contexts))
-        made += len(contexts)
-    costs = -np.log2(np.concatenate(tables)).reshape(-1, kinds)
-    return LanguageModel([str(x) for x in languages], symbols, width, rows, costs)
+        keys, at = np.unique(language << 32 | gram & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+        counts = np.bincount(at, n, len(keys))
+        contexts, at = np.unique(keys >> 32 << 32 | (keys & 0xFFFFFFFF) >> 8, return_inverse=True)
+        new = np.bincount(at, minlength=len(contexts))
+        total = np.bincount(at, counts, len(contexts)) + new
+        seen.append((keys, -np.log2(counts / total[at]).astype(np.float32)))
+        escapes.append((contexts, -np.log2(new / total).astype(np.float32)))
+    return LanguageModel([str(x) for x in languages], seen, escapes)
+
+
+def gram_costs(model: LanguageModel, grams: np.ndarray) -> np.ndarray:
+    """Bits of each gram's last byte after the others in each language: (grams, languages)."""
+    bits = np.zeros((len(grams), len(model.languages)), np.float32)
+    for language in range(len(model.languages)):
+        left = np.arange(len(grams))
+        for order in range(ORDER, -1, -1):
+            own = grams[left] & (1 << 8 * (order + 1)) - 1
+            known, cost = _look_up(model.seen[order], language << 32 | own)
+            bits[left, language] += cost
+            left, own = left[~known], own[~known]
+            bits[left, language] += _look_up(model.escapes[order], language << 32 | own >> 8)[1]
+        bits[left, language] += 8
+    return bits
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a table has, and their values (0 for others)."""
+    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
+    known = table[0][at] == keys
+    return known, np.where(known, table[1][at], 0)
 
 
 def code_lengths(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Bits of each text in each language: (texts, languages)."""
     bits = np.zeros((len(offsets) - 1, len(model.languages)))
-    for first, end, part, ends in pieces(data, offsets):
+    for first, end, part, ends in pieces(data, offsets, PIECE_BYTES):
         if not len(part):
             continue
-        padded, at = _padded(part, ends)
-        symbol = model.symbols[padded]
-        code = symbol[at - ORDER]
-        for back in range(ORDER - 1, 0, -1):
-            code = code * model.width + symbol[at - back]
-        cost = model.costs[model.rows[code] * model.width + symbol[at]]
+        grams, at = np.unique(_grams(part, ends), return_inverse=True)
+        cost = gram_costs(model, grams)
         filled = np.flatnonzero(np.diff(ends))
-        bits[first + filled] = np.add.reduceat(cost, ends[filled], axis=0, dtype=np.float64)
+        for language in range(len(model.languages)):
+            bits[first + filled, language] = np.add.reduceat(cost[:, language][at], ends[filled], dtype=np.float64)
     return bits
 
 
