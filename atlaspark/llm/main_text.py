@@ -12,6 +12,8 @@ elements hold the strongest surge of a page, their text is the article's, and no
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -28,11 +30,12 @@ WINDOW = 3
 #: Beside the strongest run and its element, a run of blocks counts as article text if one of its windows holds so many characters.
 SURGE_CHARS = 80
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.S | re.I,
-)
+# Where markup starts: a comment, a start or end tag with its name, or a declaration.
+_MARKUP = re.compile(r"<(?:(!--)|(/?)([a-z][a-z0-9:-]*)|[!?/])", re.I)
+# The rest of a tag. A quote opens only right after an equals sign; elsewhere, and if it is never closed, it is a plain character.
+_ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+# Elements whose content is no text of the page.
+HIDDEN = frozenset("script style template noscript svg iframe textarea title".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements whose text runs on in the block around them; every other tag ends a block.
@@ -40,7 +43,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that never hold article text.
-OUTSIDE = frozenset("nav footer aside form button select menu dialog head".split())
+OUTSIDE = frozenset("nav footer aside button select menu dialog head".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold the article, unless text elsewhere surges higher: they may be mere teasers.
@@ -115,11 +118,61 @@ def _apply_names(blocks: list[tuple[str, int]], elements: list[Element]) -> None
         element.outside |= elements[element.parent].outside or ((element.named or element.commented) and not holds)
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """(start, end, tag, whether it ends an element, attributes) of all markup; comments, declarations and hidden elements have no tag."""
+    at, quoted = 0, True
+    while found := _MARKUP.search(html, at):
+        start, at, tag = found.start(), found.end(), (found[3] or "").lower()
+        if found[1]:
+            close = html.find("-->", at)
+            at = len(html) if close < 0 else close + 3
+            yield start, at, "", False, ""
+            continue
+        rest = _ATTRIBUTES.match(html, at) if tag and quoted else None
+        quoted = quoted and (rest is not None or not tag)  # once quotes hide the end of a tag, they count no more
+        close = rest.end() - 1 if rest else html.find(">", at)
+        if close < 0:
+            return  # no tag is closed from here on
+        attributes, at = html[at:close], close + 1
+        if tag in HIDDEN and not found[2]:
+            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+            at, tag = end.end() if end else len(html), ""
+        yield start, at, tag, bool(found[2]), attributes
+
+
+class OpenTags:
+    """The open elements from the page inwards, each with the one around it, and where each tag is open."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, int]] = []
+        self.depths: dict[str, list[int]] = {}
+
+    def push(self, tag: str, around: int) -> None:
+        self.depths.setdefault(tag, []).append(len(self.stack))
+        self.stack.append((tag, around))
+
+    def last(self, tag: str) -> int:
+        """How deep the innermost open element of a tag is, or -1."""
+        return self.depths[tag][-1] if self.depths.get(tag) else -1
+
+    def close(self, depth: int) -> int:
+        """Close all elements from a depth on; returns the element around them."""
+        while len(self.stack) > depth:
+            tag, around = self.stack.pop()
+            self.depths[tag].pop()
+        return around
+
+    def first_after(self, tags: tuple[str, ...], holder: int) -> int:
+        """The outermost open element of some tags inside a depth, or -1."""
+        found = [own[at] for tag in tags if (own := self.depths.get(tag)) and (at := bisect_right(own, holder)) < len(own)]
+        return min(found, default=-1)
+
+
 def text_blocks(html: str) -> tuple[list[tuple[str, int]], list[Element]]:
     """The non-empty blocks in page order, each with the position of its element, and the elements; the first is the page."""
     blocks: list[tuple[str, int]] = []
     elements = [Element(0)]
-    open_tags: list[tuple[str, int]] = []  # tag, and the element around it
+    open_tags = OpenTags()
     parts: list[str] = []
     here = at = 0
 
@@ -129,39 +182,34 @@ def text_blocks(html: str) -> tuple[list[tuple[str, int]], list[Element]]:
             blocks.append((text, here))
         parts.clear()
 
-    for found in _TOKEN.finditer(html):
-        parts.append(html[at : found.start()])
-        at = found.end()
-        tag = (found[3] or "").lower()
+    for start, end, tag, ends, attributes in markup(html):
+        parts.append(html[at:start])
+        at = end
         if not tag:
             continue
-        names = set() if found[2] or tag in VOID or tag in ("body", "html") else _names(found[4])
+        names = set() if ends or tag in VOID or tag in ("body", "html") else _names(attributes)
         named, commented = not OUTSIDE_NAMES.isdisjoint(names), not COMMENT_NAMES.isdisjoint(names)
+        named |= tag == "form"  # some pages stand in a form as a whole
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
-            if not found[2] and not named and not commented:
+            if not ends and not named and not commented:
                 continue
-            if found[2] and not any(name == tag for name, _ in open_tags):
+            if ends and open_tags.last(tag) < 0:
                 continue
         end_block()
-        if found[2]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    here = open_tags[depth][1]
-                    del open_tags[depth:]
-                    break
+        if ends:
+            if open_tags.last(tag) >= 0:
+                here = open_tags.close(open_tags.last(tag))
             continue
         ended = ENDS.get(tag, ()) if tag in IN_PARAGRAPH else ("p", *ENDS.get(tag, ()))
-        for depth in range(len(open_tags) - 1, -1, -1) if ended else ():
-            if open_tags[depth][0] in HOLDERS:
-                break
-            if open_tags[depth][0] in ended:
-                here = open_tags[depth][1]
-                del open_tags[depth:]
-        if tag in VOID or found[4].endswith("/"):
+        if ended:
+            depth = open_tags.first_after(ended, max(map(open_tags.last, HOLDERS)))
+            if depth >= 0:
+                here = open_tags.close(depth)
+        if tag in VOID or attributes.endswith("/"):
             continue
-        open_tags.append((tag, here))
+        open_tags.push(tag, here)
         around = elements[here]
         outside = tag in OUTSIDE or (tag == "header" and not around.article)  # a header inside an article is the article's own
         if outside or named or commented or not (tag == "p" or tag in ENDS):
@@ -173,20 +221,12 @@ def text_blocks(html: str) -> tuple[list[tuple[str, int]], list[Element]]:
     return blocks, elements
 
 
-def _holders(element: int, elements: list[Element]) -> list[int]:
-    """An element and all around it, from the page inwards."""
-    found = [element]
-    while found[-1]:
-        found.append(elements[found[-1]].parent)
-    return found[::-1]
-
-
-def _container(own: list[int], elements: list[Element]) -> int:
-    """The innermost element around all blocks whose elements are given."""
-    shared = _holders(own[0], elements)
-    for element in set(own[1:]):
-        shared = [a for a, b in zip(shared, _holders(element, elements)) if a == b]
-    return shared[-1]
+def _last_inside(elements: list[Element]) -> list[int]:
+    """The last element inside each one; those between are all inside it too."""
+    last = list(range(len(elements)))
+    for i in range(len(elements) - 1, 0, -1):
+        last[elements[i].parent] = max(last[elements[i].parent], last[i])
+    return last
 
 
 def main_text(html: str | None) -> str:
@@ -205,13 +245,17 @@ def main_text(html: str | None) -> str:
     # The sums rise from zero at a surge and are back at the dive.
     runs = [([i for i in range(surge, dive - WINDOW + 1) if sizes[i]], sums[surge:dive].max()) for surge, dive in zip(filled[::2], filled[1::2])]
     strongest = max(runs, key=lambda run: run[1])[0]
-    container = _container([blocks[i][1] for i in strongest], elements)
+    last = _last_inside(elements)
+    own = [blocks[i][1] for i in strongest]
+    container = min(own)  # the innermost element around all of them
+    while last[container] < max(own):
+        container = elements[container].parent
     kept = []
     for run, strength in runs:
         if run is strongest or strength >= SURGE_CHARS:
             kept += run
         else:
-            kept += [i for i in run if container in _holders(blocks[i][1], elements)]
+            kept += [i for i in run if container <= blocks[i][1] <= last[container]]
     return "\n\n".join(blocks[i][0] for i in kept)
 
 
