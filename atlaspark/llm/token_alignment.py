@@ -217,7 +217,7 @@ def align(texts: list[str | None], by: Aligner) -> Block:
     found = [_CHUNK.findall(" " + text) if text else [] for text in texts]
     starts = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
     coded = pa.array([chunk for some in found for chunk in some], pa.large_string()).dictionary_encode()
-    words = by.places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    words = by.places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
     chunks = by.chunks
     doc = np.repeat(np.arange(len(texts)), np.diff(starts))
     broken = np.bincount(doc, ~chunks.whole[words], len(texts)) > 0  # some token does not spell its text

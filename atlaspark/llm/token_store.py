@@ -15,16 +15,19 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from atlaspark.llm.text_arrays import joined_ids
+from atlaspark.llm.text_arrays import utf8_column
 from atlaspark.session import run_folder
 from atlaspark.sources.tables import load
 
@@ -34,6 +37,8 @@ LONGEST = 16
 BLOCK_TOKENS = 1 << 17
 #: Ids between two checkpoints.
 STEP = 128
+#: Bytes of texts that are split into words at once.
+TEXT_BYTES = 8 << 20
 #: Words that a worker remembers before it starts anew.
 MAX_REMEMBERED = 600_000
 
@@ -41,8 +46,15 @@ WORD_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 #: A character with an id of its own, which no other character's ids hold.
-_MARK = b"\x01"
-_PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_MARK = "\x01"
+_ID = attrgetter("id")
+# Bytes with A-Z in lower case and newlines as spaces.
+_FOLDED = np.frombuffer(bytes(range(256)).lower().replace(b"\n", b" "), np.uint8)
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def pack_ids(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 class WordEncoder:
@@ -59,59 +71,80 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {b"": b""}
-        self.mark = self._encode(_MARK.decode())
+        self.mark = self._encode(_MARK)[0]
         # Letters that the tokenizer leaves as they are, and how its model spells them.
         self.model = self.tokenizer.model
         letters = [x for x in map(chr, range(ord("a"), 0x300)) if x.isalpha() and self.tokenizer.normalizer.normalize_str(x) == x]
         self.spelling = {ord(x): self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters}
         self.plain = re.compile(f"[{''.join(letters)}]+").fullmatch
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn_parts(self, parts: list[bytes]) -> None:
-        """Words of plain letters go to the tokenizer's model at once; others side by side, with marks between them."""
-        others = []
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn_plain(self, word: str) -> bool:
+        """Learn a word of plain letters, which goes to the tokenizer's model at once."""
+        if word.isascii() and word.isalpha():
+            self.known[word] = pack_ids(map(_ID, self.model.tokenize(word)))
+        elif self.plain(word):
+            self.known[word] = pack_ids(map(_ID, self.model.tokenize(word.translate(self.spelling))))
+        else:
+            return False
+        return True
+
+    def _learn_others(self, parts: list[str]) -> None:
+        """Learn parts of any characters, side by side with marks between them."""
         for part in parts:
-            word = part.decode()
-            if self.plain(word):
-                ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
-                self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
-            elif _MARK in part:
-                self.known[part] = self._encode(word)
-            else:
-                others.append(part)
-        for first in range(0, len(others), 64):
-            some = others[first : first + 64]
-            packed = self._encode((b" " + _MARK + b" ").join([*some, b""]).decode())
-            ends = 4 * np.flatnonzero(np.frombuffer(packed, "<u4") == np.frombuffer(self.mark, "<u4"))
-            starts = [0, *(ends + 4).tolist()]
-            self.known.update(zip(some, [packed[a:b] for a, b in zip(starts, ends.tolist())], strict=True))
-
-    def _learn(self, words: set[bytes]) -> None:
-        cut = {}  # words that end in punctuation, as what is before it and the punctuation
-        parts = set()
+            if _MARK in part:
+                self.known[part] = pack_ids(self._encode(part))
+        parts = [part for part in parts if _MARK not in part]
+        for first in range(0, len(parts), 64):
+            some = parts[first : first + 64]
+            ids = self._encode(f" {_MARK} ".join([*some, ""]))
+            at = 0
+            for part in some:
+                end = ids.index(self.mark, at)
+                self.known[part], at = pack_ids(ids[at:end]), end + 1
+
+    def _learn(self, words: list[str]) -> None:
+        cut, others = [], {}  # words that end in punctuation, with what is before it
         for word in words:
-            head = word.rstrip(_PUNCTUATION)
-            if head == word or not head or not (97 <= head[-1] <= 122):
-                parts.add(word)
-            else:
-                cut[word] = head, word[len(head) :]
-        parts.update(part for pair in cut.values() for part in pair)
-        self._learn_parts([part for part in parts if part not in self.known])
-        self.known.update((word, self.known[head] + self.known[tail]) for word, (head, tail) in cut.items())
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text (null: as if empty)."""
-        out = []
-        for first in range(0, len(texts), 256):
-            part = [text or "" for text in texts[first : first + 256]]
-            words = [[] if "<|" in text else text.encode().lower().replace(b"\n", b" ").split(b" ") for text in part]
-            if len(self.known) > MAX_REMEMBERED:
-                self.known = {b"": b""}
-            out += [ids if x else self._encode(text) for ids, x, text in zip(joined_ids(words, self.known, self._learn), words, part)]
-        return out
+            if not self._learn_plain(word):
+                head = word.rstrip(_PUNCTUATION)
+                # Only after a plain letter is punctuation sure to be a token of its own.
+                if head != word and head and "a" <= head[-1] <= "z":
+                    cut.append((word, head))
+                else:
+                    others[word] = None
+        for word, head in cut:
+            for part in (head, word[len(head) :]):
+                if part not in self.known and part not in others and not self._learn_plain(part):
+                    others[part] = None
+        self._learn_others(list(others))
+        for word, head in cut:
+            self.known[word] = self.known[head] + self.known[word[len(head) :]]
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """Little-endian 32-bit ids of each text (null: as if empty), then ``end``."""
+        data, offsets = utf8_column(texts)
+        folded = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_FOLDED[data])])
+        named = pc.match_substring(folded, "<|")
+        if pc.any(named).as_py():
+            whole = pa.array([pack_ids(self._encode(text)) + end for text in texts.filter(named).to_pylist()], pa.large_binary())
+            order = np.argsort(np.argsort(named.to_numpy(zero_copy_only=False), kind="stable"))
+            return pa.concat_arrays([self.encode(texts.filter(pc.invert(named)), end), whole]).take(pa.array(order))
+        # Each distinct word is looked up once; Arrow puts their ids in a row.
+        words = pc.split_pattern(folded, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > MAX_REMEMBERED:
+            self.known = {"": b""}
+        self._learn([word for word in distinct if word not in self.known])
+        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        _, ends, packed = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()] if len(ids) else np.zeros(len(texts) + 1, np.int64)
+        found = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), packed])
+        return pc.binary_join_element_wise(found, pa.scalar(end, pa.large_binary()), pa.scalar(b"", pa.large_binary()))
 
 
 @lru_cache(maxsize=1)
@@ -125,11 +158,14 @@ def token_ids(text: str, path: str, end_id: int | None = None) -> Column:
 
     ``path`` names a file of the tokenizers library on every executor.
     """
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    end = b"" if end_id is None else pack_ids([end_id])
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in word_encoder(path).encode(texts.to_pylist())], pa.binary())
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(sizes // TEXT_BYTES, prepend=0, append=-1))
+        parts = [word_encoder(path).encode(texts[a:b], end) for a, b in zip([0, *cuts], cuts) if b > a]
+        return pa.concat_arrays([pa.array([], pa.large_binary()), *parts]).cast(pa.binary())
 
     return encode(F.col(text))
 
