@@ -1,55 +1,45 @@
 """The series table: each landing replaces the rows of the series it holds.
 
 Rows are the eight canonical columns of complete rows (code trimmed and
-upper-cased, blank codes and NaN values as null, rows with any null
-dropped).  The table is partitioned by a hash of the series, so a landing
-rewrites only the partitions of its own series.
+upper-cased, blank codes and NaN values as null, rows with any null dropped).
+The table is partitioned by a hash of the series, and a write replaces only the
+partitions of its own series.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from atlaspark.functions.text import nan_to_null, normalize_code
 from atlaspark.session import run_folder
 from atlaspark.sources.series import CANONICAL, SERIES
+from atlaspark.sources.sinks import write_parquet
 from atlaspark.sources.tables import load
-from atlaspark.streaming.store import LandingStore, committed
 
+LANDING = ["landed_at", "file_name"]
 
-def kept_series_rows(rows: DataFrame) -> DataFrame:
-    """Canonical, complete rows plus the series hash and landing columns."""
-    cleaned = rows.withColumn("country_code", normalize_code("country_code")).withColumn("value", nan_to_null("value"))
-    out = cleaned.select(*CANONICAL, "landed_at", "file_name").dropna(subset=CANONICAL)
-    return out.withColumn("series_key", F.xxhash64(*SERIES))
 
+def write_series(landed: DataFrame, path: str) -> DataFrame:
+    """Write the latest landing (ties by file name) of every series in
+    ``landed`` to the table at ``path``; returns the table's rows.
 
-def series_rows_schema(series: DataFrame) -> StructType:
-    fields = [series.schema[c] for c in CANONICAL]
-    fields += [
-        StructField("landed_at", series.schema["landed_at"].dataType),
-        StructField("file_name", StringType()),
-        StructField("series_key", LongType()),
-    ]
-    return StructType(fields)
-
-
-def series_store(spark: SparkSession, root: str, series: DataFrame) -> LandingStore:
-    return LandingStore(spark, root, SERIES, series_rows_schema(series), partition_by=["series_key"])
+    Each series also gets a row without values, which readers skip: it replaces
+    the old rows of a series whose latest landing has no complete row."""
+    landed = landed.dropna(subset=[*SERIES, *LANDING])
+    latest = landed.groupBy(*SERIES).agg(F.max(F.struct(*LANDING)).alias("l"))
+    current = latest.select(*SERIES, *[F.col(f"l.{c}").alias(c) for c in LANDING])
+    rows = landed.join(current, [*SERIES, *LANDING], "left_semi").withColumns(
+        {"country_code": normalize_code("country_code"), "value": nan_to_null("value")}
+    )
+    kept = rows.select(*CANONICAL).dropna().unionByName(latest.select(*SERIES), allowMissingColumns=True)
+    kept = kept.withColumn("series_key", F.xxhash64(*SERIES))
+    # Gather each partition first, or every task writes a file for each.
+    write_parquet(kept.hint("rebalance", "series_key"), path, partition_by=["series_key"], overwrite=True)
+    return landed.sparkSession.read.schema(kept.schema).parquet(path).select(*CANONICAL).dropna()
 
 
 def replace_series(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply every landing of ``series_files`` to the series table (later
-    landings win, ties by file name) and return the table's rows.  Rerunning
-    into the same folder changes nothing."""
-    series = load(spark, base_dir, "series_files").filter(
-        F.col("category").isNotNull() & F.col("indicator").isNotNull() & F.col("source").isNotNull()
-    )
-    root = out_dir or run_folder(spark, "replace_series")
-    store = series_store(spark, root, series)
-    done = committed(spark, store.state_path)
-    store.apply(series, max(done) + 1 if done else 0, kept_series_rows)
-    return store.read().select(*CANONICAL)
-
+    """Apply every landing of ``series_files`` to the series table and return
+    the table's rows.  Rerunning into the same folder changes nothing."""
+    return write_series(load(spark, base_dir, "series_files"), out_dir or run_folder(spark, "replace_series"))

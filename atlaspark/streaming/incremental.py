@@ -1,57 +1,26 @@
-"""Incremental refresh of the consolidated fact table as series files land.
-
-Facts of a file depend only on its current landing, so rows of a landing no
-older than the file's current one have that file's facts recomputed from all
-rows landed so far (Annual and
-Cumulative rows, or nothing when the landing lacks a required column) and
-replaces them.  After every landing is processed, the table equals the
-consolidated fact table of the whole input.
-"""
+"""Incremental refresh of the consolidated fact table as series files land."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from atlaspark.plans.facts import FACT_COLUMNS, consolidate
 from atlaspark.session import run_folder
-from atlaspark.sources.tables import load
-from atlaspark.streaming.store import LandingStore, run_available, stream_source
-
-
-def facts_of_landings(rows: DataFrame) -> DataFrame:
-    facts, _ = consolidate(rows, keep_landing=True)
-    return facts
-
-
-def fact_schema(series: DataFrame) -> StructType:
-    fields = [series.schema[c] for c in FACT_COLUMNS]
-    fields += [StructField("type", StringType()), StructField("landed_at", series.schema["landed_at"].dataType)]
-    return StructType(fields)
-
-
-def fact_store(spark: SparkSession, root: str, series: DataFrame) -> LandingStore:
-    return LandingStore(spark, root, ["file_name"], fact_schema(series))
+from atlaspark.sources.sinks import published
+from atlaspark.streaming.store import collect_landings
 
 
 def refresh_facts_incremental(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Bring the fact table up to date with every landing present, in
-    micro-batches; the checkpoint records the landings done, so a restart
-    resumes after the last committed batch."""
-    series = load(spark, base_dir, "series_files")
+    """Take in every landing present, in micro-batches, and write the fact
+    table of all landings taken in so far: it equals the consolidated table of
+    the whole input.  The checkpoint records the files done, so a restart
+    resumes after the last committed batch.  Each run writes its table to a
+    folder of its own, named by the time, so that readers of the table before
+    it are not disturbed."""
     root = out_dir or run_folder(spark, "refresh_facts_incremental")
-    store = fact_store(spark, f"{root}/facts", series)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id, facts_of_landings, landed=load(spark, base_dir, "series_files"))
-
-    src = stream_source(spark, base_dir, "series_files", series.schema)
-    if files_per_batch:
-        src = spark.readStream.schema(series.schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-            f"{base_dir.rstrip('/')}/series_files.parquet"
-        )
-    run_available(src, handle, f"{root}/_checkpoint")
-    return store.read().select(*FACT_COLUMNS, "type")
-
+    facts, _ = consolidate(collect_landings(spark, base_dir, "series_files", root, files_per_batch))
+    return published(spark, facts.select(*FACT_COLUMNS, "type"), "refresh_facts_incremental", f"{root}/facts/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")

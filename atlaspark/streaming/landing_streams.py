@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.operators.panel import flatten_pages, page_counts
-from atlaspark.plans.series_store import kept_series_rows, series_store
+from atlaspark.plans.series_store import write_series
 from atlaspark.session import run_folder
-from atlaspark.sources.series import CANONICAL, SERIES
 from atlaspark.sources.tables import load
-from atlaspark.streaming.store import committed, latest_before, new_attempt, run_available, stream_source
+from atlaspark.streaming.store import collect_landings, read_batches, run_available, table_stream, write_batch
 
 PAGE_KEY = ["measure", "country_code", "year"]
 PAGE_ORDER = ["fetched_at", "page_id", "position"]
@@ -27,71 +26,36 @@ def stream_series_files(
 ) -> DataFrame:
     """Keep the series table current as files land: per series, the complete
     rows of its latest landing; late or repeated landings change nothing."""
-    series = load(spark, base_dir, "series_files")
     root = out_dir or run_folder(spark, "stream_series_files")
-    store = series_store(spark, f"{root}/table", series)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = load(spark, base_dir, "series_files")
-        store.apply(batch.dropna(subset=SERIES), batch_id, kept_series_rows, landed=landed.dropna(subset=SERIES))
-
-    src = stream_source(spark, base_dir, "series_files", series.schema)
-    if files_per_batch:
-        src = stream_source_limited(spark, base_dir, "series_files", series.schema, files_per_batch)
-    run_available(src, handle, f"{root}/_checkpoint")
-    return store.read().select(*CANONICAL)
-
-
-def stream_source_limited(spark, base_dir, name, schema, files_per_batch):
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return write_series(collect_landings(spark, base_dir, "series_files", root, files_per_batch), f"{root}/table")
 
 
 def _latest_records(records: DataFrame) -> DataFrame:
-    order = F.struct(*PAGE_ORDER)
-    best = records.groupBy(*PAGE_KEY).agg(
-        F.max_by(F.struct("country", "value", *PAGE_ORDER), order).alias("r")
-    )
+    best = records.groupBy(*PAGE_KEY).agg(F.max_by(F.struct("country", "value", *PAGE_ORDER), F.struct(*PAGE_ORDER)).alias("r"))
     return best.select(*PAGE_KEY, "r.country", "r.value", *[F.col(f"r.{c}").alias(c) for c in PAGE_ORDER])
 
 
+def _error_counts(pages: DataFrame) -> DataFrame:
+    return pages.filter(~page_counts("body")).groupBy("measure").agg(F.count(F.lit(1)).alias("errors"))
+
+
 def stream_indicator_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One current value per (measure, entity, year) from the pages fetched
-    so far, the latest fetch winning; error bodies are counted per measure."""
+    """One current value per (measure, entity, year) from the pages fetched so
+    far, the latest fetch winning; error bodies are counted per measure.  Each
+    batch keeps its own latest values, and they are compared when read."""
     pages = load(spark, base_dir, "indicator_pages")
     root = out_dir or run_folder(spark, "stream_indicator_pages")
-    values_path, errors_path = f"{root}/values", f"{root}/errors"
-
-    def previous(path: str, batch_id: int):
-        folder = latest_before(spark, path, batch_id)
-        return None if folder is None else spark.read.parquet(folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed(spark, values_path):
-            return
-        latest = _latest_records(flatten_pages(batch))
-        errors = batch.filter(~page_counts("body")).groupBy("measure").agg(F.count(F.lit(1)).alias("errors"))
-        prev_values, prev_errors = previous(values_path, batch_id), previous(errors_path, batch_id)
-        if prev_values is not None:
-            latest = _latest_records(prev_values.unionByName(latest))
-        if prev_errors is not None:
-            errors = prev_errors.unionByName(errors).groupBy("measure").agg(F.sum("errors").alias("errors"))
-        attempt = new_attempt(batch_id)
-        errors.write.mode("errorifexists").parquet(f"{errors_path}/{attempt}")
-        # Values are written last: their commit marker commits the batch.
-        latest.write.mode("errorifexists").parquet(f"{values_path}/{attempt}")
-
-    src = stream_source(spark, base_dir, "indicator_pages", pages.schema)
-    run_available(src, handle, f"{root}/_checkpoint")
-    folder = latest_before(spark, values_path)
-    if folder is None:
-        return _latest_records(flatten_pages(pages.limit(0))).select(*PAGE_KEY, "country", "value", "fetched_at")
-    values = spark.read.parquet(folder)
-    return values.select(*PAGE_KEY, "country", "value", "fetched_at")
+        write_batch(_error_counts(batch), f"{root}/errors", batch_id)
+        write_batch(_latest_records(flatten_pages(batch)), f"{root}/values", batch_id)
+
+    handle(pages.limit(0), -1)  # so that both tables exist before any page has landed
+    run_available(table_stream(spark, base_dir, "indicator_pages", pages.schema), handle, f"{root}/_checkpoint")
+    values = read_batches(spark, f"{root}/values", _latest_records(flatten_pages(pages)).schema)
+    return _latest_records(values).select(*PAGE_KEY, "country", "value", "fetched_at")
 
 
 def page_error_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Error bodies per measure counted by :func:`stream_indicator_pages`:
-    those of the attempt whose values committed last."""
-    done = committed(spark, f"{out_dir}/values")
-    return spark.read.parquet(f"{out_dir}/errors/{done[max(done)]}")
+    """Error bodies per measure counted by :func:`stream_indicator_pages`."""
+    return spark.read.parquet(f"{out_dir}/errors").groupBy("measure").agg(F.sum("errors").alias("errors"))

@@ -1,165 +1,60 @@
-"""A landing-versioned table kept current one micro-batch at a time.
+"""Streams whose batches are kept as partitions of a Parquet table.
 
-Rows belong to a *key* (a file, or a series) and come from *landings*
-ordered by (landed_at, file_name).  A landing may be spread over several
-batches, so arriving rows only say which keys changed: for each key with a
-landing no older than its current one, the batch writes, under its own batch
-id, the rows of the key's latest landing from the whole landed table, then a
-new snapshot with the current landing per key and the batch that holds its
-rows.  The snapshot's ``_SUCCESS`` marker commits the batch: re-running a batch id
-overwrites its own folders with the same content, so a restart after a
-failure neither loses nor double-counts rows, and an older or repeated
-landing changes nothing.  Reading opens only the batches that hold current
-rows.  Everything lives under one folder on shared storage.
+Every micro-batch writes its own rows to the partition of its id and reads
+nothing else. A batch that runs again after a failure overwrites its partition
+with the same rows, so none are lost or counted twice. Which landing of a file
+or series is current is found when the table is read, so batches may come in
+any order and a landing may be spread over several.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-LANDING = ["landed_at", "file_name"]
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a batch, replacing those of an earlier attempt."""
+    writer = rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch").parquet(path)
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
-def committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """Batch id → folder name, for the batch folders under ``path`` (named
-    ``v=<id>.<attempt>``) whose write committed (has a ``_SUCCESS`` marker).
-    Should two attempts of one batch both commit, the first name wins."""
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return {}
-    found: dict[int, list[str]] = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not name.startswith("v=") or "." not in name:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.setdefault(int(name[2:].split(".")[0]), []).append(name)
-    return {k: sorted(v)[0] for k, v in sorted(found.items())}
 
-
-def new_attempt(batch_id: int) -> str:
-    """A folder name no earlier attempt of the batch can have used."""
-    return f"v={batch_id}.{uuid.uuid4().hex[:12]}"
-
-
-def latest_before(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    """Folder of the last committed batch (before ``before``), or None."""
-    done = {k: v for k, v in committed(spark, path).items() if before is None or k < before}
-    return f"{path}/{done[max(done)]}" if done else None
-
-
-class LandingStore:
-    """Current rows per key, replaced whenever a newer landing of the key arrives.
-
-    Every batch attempt writes new folders (``v=<batch>.<attempt>``) and
-    never rewrites or deletes earlier ones: a replayed batch whose snapshot
-    already committed is skipped, and an attempt that died before its
-    snapshot committed is simply never read."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        rows_schema: StructType,
-        partition_by: Sequence[str] | None = None,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        # Join columns: the keys plus the landing, each once (a file key is
-        # also part of its landing).
-        self.on = list(dict.fromkeys([*self.keys, *LANDING]))
-        self.rows_schema = rows_schema
-        self.partition_by = list(partition_by or [])
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/landings"
-
-    @property
-    def rows_path(self) -> str:
-        return f"{self.root}/rows"
-
-    def state(self, before: int | None = None) -> DataFrame | None:
-        """Current landing per key as of the last committed batch (before ``before``)."""
-        path = latest_before(self.spark, self.state_path, before)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def apply(
-        self, batch: DataFrame, batch_id: int, rows_fn: Callable[[DataFrame], DataFrame], landed: DataFrame | None = None
-    ) -> None:
-        """Renew the keys that ``batch`` brings rows for, from ``landed``, all
-        rows landed so far (default: the batch holds its landings whole);
-        ``rows_fn`` turns the raw rows of landings into stored rows (keeping keys
-        and landing)."""
-        if batch_id in committed(self.spark, self.state_path):
-            return
-        landed = batch if landed is None else landed
-        attempt = new_attempt(batch_id)
-        landing = F.struct(*LANDING)
-        touched = batch.filter(F.col("landed_at").isNotNull()).groupBy(*self.keys).agg(F.max(landing).alias("l"))
-        prev = self.state(before=batch_id)
-        if prev is not None:
-            known = touched.join(prev.select(*self.keys, F.col("l").alias("p")), self.keys, "left")
-            touched = known.filter(F.col("p").isNull() | (F.col("l") >= F.col("p")))
-        touched = touched.select(*self.keys)
-        dated = landed.filter(F.col("landed_at").isNotNull()).join(touched, self.keys, "left_semi")
-        renewed = dated.groupBy(*self.keys).agg(F.max(landing).alias("l")).withColumn("v", F.lit(attempt[2:]))
-        new_state = renewed if prev is None else prev.join(touched, self.keys, "left_anti").unionByName(renewed)
-        chosen = renewed.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on])
-        rows = rows_fn(landed.join(chosen, self.on, "left_semi"))
-        if self.partition_by:  # gather each partition first, or every task writes a file for each
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.rows_path}/{attempt}")
-        # The snapshot is written last: its commit marker commits the batch.
-        new_state.write.mode("errorifexists").parquet(f"{self.state_path}/{attempt}")
-
-    def read(self) -> DataFrame:
-        """Stored rows of each key's current landing."""
-        state = self.state()
-        # One name per batch that still holds current rows.
-        held = [] if state is None else sorted(r.v for r in state.select("v").distinct().collect())
-        if not held:
-            return self.spark.createDataFrame([], self.rows_schema)
-        schema = StructType([*self.rows_schema.fields, StructField("v", StringType())])
-        paths = [f"{self.rows_path}/v={v}" for v in held]
-        rows = self.spark.read.schema(schema).option("basePath", self.rows_path).parquet(*paths)
-        current = state.select(*[F.col(f"l.{c}").alias(c) if c in LANDING else F.col(c) for c in self.on], "v")
-        return rows.join(current, [*self.on, "v"], "left_semi").drop("v")
-
-
-def stream_source(spark: SparkSession, base_dir: str, name: str, schema: StructType):
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over table ``name`` of ``base_dir``: its folder when the
     table is a folder of files, else the data folder filtered to the file."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    fs, p, _ = _fs(spark, path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
-    if fs.getFileStatus(p).isDirectory():
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def run_available(stream_df: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    q = (
-        stream_df.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything available now in micro-batches, then stop.  The
+    checkpoint records the files done, so the next run goes on from there."""
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def collect_landings(
+    spark: SparkSession, base_dir: str, name: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Bring the copy of table ``name`` under ``root`` up to date with all files landed; returns all its rows."""
+    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
+    path = f"{root}/{name}"
+    write_batch(spark.createDataFrame([], schema), path, -1)  # so that the table exists before any file has landed
+    source = table_stream(spark, base_dir, name, schema, files_per_batch)
+    run_available(source, lambda batch, batch_id: write_batch(batch, path, batch_id), f"{root}/_checkpoint")
+    return read_batches(spark, path, schema)

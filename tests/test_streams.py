@@ -1,4 +1,4 @@
-"""Landing-versioned tables: out-of-order and repeated batches, restarts."""
+"""Landed tables as streams: out-of-order and repeated batches, restarts."""
 
 import datetime as dt
 import os
@@ -6,11 +6,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from atlaspark.operators.panel import page_counts
 from atlaspark.plans.facts import consolidate
-from atlaspark.plans.series_store import kept_series_rows, replace_series, series_store
+from atlaspark.plans.series_store import replace_series, write_series
 from atlaspark.sources.tables import load
-from atlaspark.streaming.incremental import fact_store, facts_of_landings, refresh_facts_incremental
-from atlaspark.streaming.landing_streams import stream_indicator_pages, stream_series_files
+from atlaspark.streaming.incremental import refresh_facts_incremental
+from atlaspark.streaming.landing_streams import page_error_counts, stream_indicator_pages, stream_series_files
+from atlaspark.streaming.store import read_batches, write_batch
 
 from conftest import as_multiset
 
@@ -23,32 +25,31 @@ def landing(file_name, day, rows, series=("C", "I", "S")):
     return [(file_name, t, y, n, v, "tC", *series, code, None) for y, n, v, code in rows]
 
 
-def test_fact_store_out_of_order_and_repeats(spark):
+def test_batches_out_of_order_and_run_again(spark):
     old = landing("f1", 1, [(2000, "A", 1.0, "aa"), (2001, "A", 2.0, "aa")])
     new = landing("f1", 2, [(2000, "A", 5.0, "aa"), (2001, "A", None, " aa "), (2002, "A", 1.0, "AA")])
     other = landing("f2", 1, [(2000, "B", 3.0, None)])  # a file with no code column: skipped
     all_rows = spark.createDataFrame(old + new + other, COLS)
     want, _ = consolidate(all_rows)
-    root = tempfile.mkdtemp(prefix="facts-")
-    store = fact_store(spark, root, all_rows)
-    # newest first, then the older landing late, then the newest again
-    for i, part in enumerate([new + other, old, new]):
-        store.apply(spark.createDataFrame(part, COLS), i, facts_of_landings)
-    got = store.read().drop("landed_at")
+    path = os.path.join(tempfile.mkdtemp(prefix="facts-"), "landed")
+    # An attempt that died half-way, then newest first, the older landing late, and the first batch again.
+    for i, part in [(0, new[:1]), (0, new + other), (1, old), (0, new + other)]:
+        write_batch(spark.createDataFrame(part, COLS), path, i)
+    got, _ = consolidate(read_batches(spark, path, all_rows.schema))
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
-def test_series_store_replaces_only_its_series(spark):
+def test_landings_replace_only_their_series(spark):
     a1 = landing("a", 1, [(2000, "A", 1.0, "aa")], ("C", "I", "S1"))
-    b1 = landing("b", 1, [(2000, "B", 2.0, "bb")], ("C", "I", "S2"))
+    b1 = landing("b", 1, [(2000, "B", 2.0, "bb"), (2000, "B", 2.0, "bb")], ("C", "I", "S2"))
     a2 = landing("a", 3, [(2001, "A", float("nan"), "aa"), (2002, "A", 4.0, "aa")], ("C", "I", "S1"))
-    root = tempfile.mkdtemp(prefix="series-")
-    rows = spark.createDataFrame(a1 + b1 + a2, COLS)
-    store = series_store(spark, root, rows)
-    for i, part in enumerate([a2, a1 + b1, a2]):
-        store.apply(spark.createDataFrame(part, COLS), i, kept_series_rows)
-    got = sorted((r.source, r.year, r.value, r.country_code) for r in store.read().collect())
-    assert got == [("S1", 2002, 4.0, "AA"), ("S2", 2000, 2.0, "BB")]
+    a3 = landing("a", 4, [(2002, "A", None, "aa")], ("C", "I", "S1"))
+    path = os.path.join(tempfile.mkdtemp(prefix="series-"), "table")
+    found = lambda rows: sorted((r.source, r.year, r.value, r.country_code) for r in write_series(spark.createDataFrame(rows, COLS), path).collect())
+    both = [("S2", 2000, 2.0, "BB")] * 2
+    assert found(a2 + a1 + b1) == [("S1", 2002, 4.0, "AA"), *both]
+    assert found(a2) == [("S1", 2002, 4.0, "AA"), *both]
+    assert found(a3) == both  # the series' latest landing has no complete row
 
 
 def test_streams_and_refresh_match_batch_and_survive_restart(spark, odd):
@@ -64,22 +65,11 @@ def test_streams_and_refresh_match_batch_and_survive_restart(spark, odd):
     p1 = stream_indicator_pages(spark, odd, out_dir=os.path.join(root, "pages"))
     p2 = stream_indicator_pages(spark, odd, out_dir=os.path.join(root, "pages"))
     assert as_multiset(p1.collect()) == as_multiset(p2.collect())
+    errors = load(spark, odd, "indicator_pages").filter(~page_counts("body")).groupBy("measure").count()
+    assert as_multiset(page_error_counts(spark, os.path.join(root, "pages")).collect()) == as_multiset(errors.collect())
     assert p1.groupBy("measure", "country_code", "year").count().filter(F.col("count") > 1).count() == 0
 
 
-def test_dead_attempt_and_replay_are_ignored(spark):
-    rows = landing("f1", 1, [(2000, "A", 1.0, "aa"), (2001, "A", 2.0, "aa")])
-    df = spark.createDataFrame(rows, COLS)
-    root = tempfile.mkdtemp(prefix="replay-")
-    store = fact_store(spark, root, df)
-    # An attempt that died after writing rows but before its snapshot.
-    facts_of_landings(df).write.parquet(os.path.join(root, "rows", "v=0.deadattempt"))
-    store.apply(df, 0, facts_of_landings)
-    store.apply(df, 0, facts_of_landings)  # replayed after a restart: skipped
-    want, _ = consolidate(df)
-    assert as_multiset(store.read().drop("landed_at").collect()) == as_multiset(want.collect())
-
-
 def test_landing_spread_over_batches_and_runs(spark):
     """One landing in two part files: read in one batch each, or with the second part landing between two runs."""
     rows = landing("f1", 1, [(y, "A", float(y), "aa") for y in range(2000, 2004)])
@@ -97,17 +87,6 @@ def test_landing_spread_over_batches_and_runs(spark):
             assert {r.year for r in got} == {2000, 2001, 2002, 2003}
 
 
-def test_replaced_rows_are_not_read(spark):
-    first = landing("f1", 1, [(2000, "A", 1.0, "aa")])
-    second = landing("f1", 2, [(2001, "A", 2.0, "aa")])
-    root = tempfile.mkdtemp(prefix="held-")
-    store = fact_store(spark, root, spark.createDataFrame(first, COLS))
-    for i, part in enumerate([first, second]):
-        store.apply(spark.createDataFrame(part, COLS), i, facts_of_landings)
-    assert all("/v=1." in f for f in store.read().inputFiles() if "/rows/" in f)
-    assert {r.year for r in store.read().collect()} == {2001}
-
-
 def test_files_are_skipped_on_null_columns_only(spark):
     nan = float("nan")
     rows = spark.createDataFrame(
