@@ -9,6 +9,7 @@ it. The order changes the cost, never the verdict.
 
 from __future__ import annotations
 
+import math
 import re
 import time
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from atlaspark.sources.tables import load
 
 #: Expected number of documents in the sample that orders the rules.
-SAMPLE_DOCUMENTS = 1000
+SAMPLE_DOCUMENTS = 5000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -114,18 +115,32 @@ def _measures_of(rule: str) -> set[str]:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, str] = RULES, sample_documents: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """Names of the rules, those that reject most documents per second of work first (ties: by name)."""
+    """Names of the rules, those that reject most documents per second of work first (ties: by name).
+
+    A rule's work is the time that it adds to a job that only reads the sample,
+    the best of three runs. Times vary from run to run, so only their magnitude
+    counts: how many times, in powers of four, a rule takes what reading takes.
+    """
     total = docs.count()
     if not total:
         return sorted(rules)
-    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).sample(min(1.0, sample_documents / total), seed=7).persist()
-    size = max(sample.count(), 1)
+    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).sample(min(1.0, sample_documents / total), seed=7)
+    sample = sample.repartition(8).persist()
+    sample.count()
+
+    def run(rule: str) -> tuple[int, float]:
+        job, seconds = measured(sample, _measures_of(rule)).agg(F.count_if(F.expr(rule))), []
+        for _ in range(3):
+            began = time.perf_counter()
+            rejected = job.collect()[0][0]  # planned at the first run only
+            seconds.append(time.perf_counter() - began)
+        return rejected, min(seconds)
+
+    _, reading = run("text is null")
     worth = {}
     for name, rule in rules.items():
-        job = measured(sample, _measures_of(rule)).agg(F.count_if(F.expr(rule)))
-        began = time.perf_counter()
-        rejected = job.first()[0]
-        worth[name] = rejected / size / (time.perf_counter() - began)
+        rejected, seconds = run(rule)
+        worth[name] = rejected / 4 ** max(0, round(math.log(max(seconds / reading - 1, 1), 4)))
     sample.unpersist()
     return sorted(rules, key=lambda name: (-worth[name], name))
 
