@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atlaspark.operators.components import component_roots
-from atlaspark.plans import entities, landings, panel, raw_facts, sheets, trends
+from atlaspark.plans import catalog, codes, entities, facts, landings, maps, panel, raw_facts, sheets, trends
 from atlaspark.sources.files import INDICATOR_MEASURES
 
 SCHEMAS = {
@@ -250,3 +250,72 @@ def test_facts_from_raw_inputs(spark, tables):
     both = [(s, c, y, kind, v, "q", norm) for s, c, y, a, total, n, m in want for kind, v, norm in (("A", a, n), ("C", total, m))]
     assert got == Counter(both)
     assert {r.country for r in spark.read.parquet(f"{base}/out/uncoded_names").collect()} == {"Unknown"}
+
+
+def test_coverage_counts_codes_before_and_after_overrides(spark, tables):
+    series = [row(2000, 1.0), row(2000, 2.0, None, country="Borduria"), row(2001, 2.0, " ", country="Borduria")]
+    series += [row(2000, 3.0, "", country="Syldavia"), row(2000, 3.0, None, country=None)]
+    series += [row(1999, 9.0, None, country="Old", file="T.csv"), row(1999, 9.0, landed=DAY[1], file="T.csv")]
+    base = tables(
+        series_files=series,
+        code_entries=[(1, "override", "Borduria", "BO", DAY[0]), (2, "correction", "Syldavia", "SY", DAY[0])],
+        boundaries=[(1, "Aland", None, "AA", None), (2, "Khemed", None, None, None), (3, "San Theodoros", None, "ST", None)],
+    )
+    found = codes.match_coverage(spark, base).first().asDict()  # names on one side only are taken from all landings, "Old" included
+    assert found == {"rows": 6, "uncoded_before": 4, "uncoded_after": 2, "data_only_names": 3, "boundary_only_names": 2, "names": 3}
+
+
+def test_options_depend_on_their_parents(spark, tables):
+    series = [row(2000, 1.0, source=s, indicator=i) for i, s in [("I", "B"), ("I", "A"), ("J", "Z"), (None, "N")]]
+    series += [("x.csv", DAY[0], 2000, "Aland", 1.0, "t", "D", "I", "X", "AA", None)]
+    base = tables(series_files=series)
+
+    def options(**chosen):
+        return {r.level: (r.options, r.default) for r in catalog.dependent_options(spark, base, **chosen).collect()}
+
+    assert options(category="C", indicator="I") == {"indicator": (["I", "J"], "I"), "source": (["A", "B", "X"], "A")}
+    assert options(category="C", indicator="I", sources_by_category=True)["source"] == (["A", "B"], "A")
+    assert options(category="none", indicator="none") == {"indicator": ([], None), "source": ([], None)}
+    assert options() == options(category="C", indicator="I")
+
+
+def test_current_rows_are_stacked_with_repeats(spark, tables):
+    old, new = row(2000, 1.0), row(2000, 2.0, landed=DAY[1])
+    other = row(None, None, None, source="T", country=None)
+    base = tables(series_files=[old, new, new, other])
+    assert Counter(map(tuple, catalog.union_series(spark, base).collect())) == Counter([new, new, other])
+
+
+def test_a_slice_holds_its_facts_only(spark, tables):
+    series = [row(2000, 1.0), row(2001, 2.0), row(2001, 5.0, "BB"), row(2001, 7.0, source="s"), row(2001, 8.0, indicator="i", file="i.csv")]
+    base = tables(series_files=series)
+
+    def values(**chosen):
+        return sorted((r.country_code, r.value) for r in facts.filter_slice(spark, base, "C", "I", "S", **chosen).collect())
+
+    assert values(year=2001) == [("AA", 2.0), ("BB", 5.0)]
+    assert values(year=2001, type="Cumulative") == [("AA", 3.0), ("BB", 5.0)]
+    assert values(year=2001, country_code="BB") == [("BB", 5.0)]
+    assert values(year=1990) == []
+
+
+def test_hover_texts_and_features_of_a_map(spark, tables, tmp_path):
+    square = ("Polygon", "[[[0,0],[0,1],\n[1,1],[0,0]]]")
+    base = tables(
+        series_files=[row(2000, 4.0), row(2000, -1.125, "CC"), row(2000, None, "DD")],
+        boundaries=[(1, "Åland", None, "AA", square), (2, "B", None, "BB", None), (3, "C", None, "CC", None), (4, "D", None, "DD", None), (5, "E", None, None, None)],
+    )
+    series = {"category": "C", "indicator": "I", "source": "S"}
+    labels = {r.feature_id: r.label for r in maps.value_labels(spark, base, **series, year=2000).collect()}
+    nothing = "I (No norm) = No data"
+    assert labels == {1: "I (No norm) = 4.00 t/year", 2: nothing, 3: "I (No norm) = -1.13 t/year", 4: nothing}
+    empty = maps.value_labels(spark, base, **series, year=1990).collect()
+    assert len(empty) == 4 and {r.label for r in empty} == {nothing}
+
+    out = str(tmp_path / "features")
+    exported = maps.export_map_geojson(spark, base, out, **series, year=2000).collect()
+    found = {r.feature_id: json.loads(r.feature) for r in exported}
+    assert {i: f["properties"]["label"] for i, f in found.items()} == labels
+    assert found[1]["geometry"] == {"type": "Polygon", "coordinates": [[[0, 0], [0, 1], [1, 1], [0, 0]]]}
+    assert (found[1]["id"], found[1]["properties"]["name"], found[1]["properties"]["z"], found[2]["geometry"]) == (1, "Åland", 4.0, None)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(r.feature for r in exported)
