@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from atlaspark.functions.text import finite_or_null, normalize_code
 from atlaspark.operators.units import convert_units
@@ -30,7 +31,9 @@ def yearly_values(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = convert_units(rows, load(spark, base_dir, "unit_rules")).select(
         *SERIES, "unit", normalize_code("country_code").alias("country_code"), "year", finite_or_null("value").alias("value")
     )
-    return rows.dropna().distinct().groupBy(*LINE, "year").agg(F.avg("value").alias("value"))
+    # All that follows looks at one entity's values of an indicator, so the rows are moved to them once.
+    rows = rows.dropna().repartition("category", "indicator", "unit", "country_code")
+    return rows.distinct().groupBy(*LINE, "year").agg(F.avg("value").alias("value"))
 
 
 def covariates(spark: SparkSession, base_dir: str, *measures: str) -> DataFrame:
@@ -69,11 +72,15 @@ def decompose_emission_change(spark: SparkSession, base_dir: str) -> DataFrame:
     so that the three add up to the change.  The effects are null unless
     emissions, population and GDP are positive in both years."""
     panel = covariates(spark, base_dir, "population_total", "gdp_current_usd")
-    rows = yearly_values(spark, base_dir).join(panel, ["country_code", "year"], "left").select(
-        *LINE, "year", F.col("value").alias("e"), F.col("population_total").alias("p"), F.col("gdp_current_usd").alias("g")
+    covered = F.lag(F.struct("year", "p", "g")).over(Window.partitionBy("country_code").orderBy("year"))
+    panel = panel.select("country_code", "year", F.col("population_total").alias("p"), F.col("gdp_current_usd").alias("g")).withColumn("c", covered)
+    before = F.lag(F.struct("year", "value")).over(Window.partitionBy(*LINE).orderBy("year"))
+    pairs = yearly_values(spark, base_dir).withColumn("v", before).where(F.col("v.year") == F.col("year") - 1)
+    since = F.col("c.year") == F.col("year") - 1
+    pairs = pairs.join(panel, ["country_code", "year"], "left").select(
+        *LINE, "year", F.col("value").alias("e"), "p", "g",
+        F.struct(F.col("v.value").alias("e"), F.when(since, F.col("c.p")).alias("p"), F.when(since, F.col("c.g")).alias("g")).alias("b"),
     )
-    before = F.lag(F.struct("year", "e", "p", "g")).over(Window.partitionBy(*LINE).orderBy("year"))
-    pairs = rows.withColumn("b", before).where(F.col("b.year") == F.col("year") - 1)
     change = F.col("e") - F.col("b.e")
     positive = F.least("e", "p", "g", "b.e", "b.p", "b.g") > 0
     for c in ("e", "p", "g", "b.e", "b.p", "b.g"):  # least() skips nulls
@@ -132,6 +139,23 @@ def emission_inequality(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.where("entities >= 2")
 
 
+SPLICED = StructType().add("year", "integer").add("value", "double").add("source", "string").add("factor", "double")
+
+
+@F.udf(ArrayType(SPLICED), useArrow=True)
+def splice(sources):
+    """Years of the first source, then those that only later ones have, scaled to agree with what is there."""
+    built, out = {}, []
+    for _, source, values in sources:
+        both = [(built[year], value) for year, value in values if year in built]
+        old, new = sum(x for x, _ in both), sum(x for _, x in both)
+        factor = old / new if old > 0 < new or old < 0 > new else 1.0
+        more = {year: value * factor for year, value in values if year not in built}
+        built |= more
+        out += [(year, value, source, factor) for year, value in more.items()]
+    return out
+
+
 def splice_sources(
     spark: SparkSession, base_dir: str, preferred: Sequence[str] = (), out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -143,28 +167,11 @@ def splice_sources(
     A group holds one entity's years only, so its sources are joined within a row."""
     key = ["category", "indicator", "unit", "country_code"]
     order = F.when(F.col("source").isin(*preferred), F.array_position(F.array(*map(F.lit, preferred)), F.col("source"))) if preferred else F.lit(None)
-    per_source = yearly_values(spark, base_dir).groupBy(*key, "source").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("year", "value")))).alias("values")
-    )
+    per_source = yearly_values(spark, base_dir).groupBy(*key, "source").agg(F.array_sort(F.collect_list(F.struct("year", "value"))).alias("values"))
     place = F.coalesce(order.cast("long"), F.lit(len(preferred) + 1).cast("long"))
-    sources = per_source.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct(place.alias("place"), "source", F.map_entries("values").alias("values")))).alias("sources")
-    )
-    built_type = "map<int, struct<value double, source string, factor double>>"
-
-    def add(built, source):
-        values = F.map_from_entries(source["values"])
-        both = F.array_sort(F.array_intersect(F.map_keys(built), F.map_keys(values)))
-        old = F.aggregate(both, F.lit(0.0), lambda total, year: total + built[year]["value"])
-        new = F.aggregate(both, F.lit(0.0), lambda total, year: total + values[year])
-        factor = F.when(F.signum(old) * F.signum(new) > 0, old / F.nullif(new, F.lit(0.0))).otherwise(1.0)
-        more = F.filter(source["values"], lambda x: ~F.map_contains_key(built, x["key"]))
-        more = F.transform(more, lambda x: F.struct(x["key"], F.struct((x["value"] * factor).alias("value"), source["source"], factor.alias("factor"))))
-        return F.map_concat(built, F.map_from_entries(more).cast(built_type))
-
-    nothing = F.map_from_arrays(F.array().cast("array<int>"), F.array().cast("array<struct<value double, source string, factor double>>"))
-    spliced = sources.select(*key, F.explode(F.aggregate("sources", nothing.cast(built_type), add)).alias("year", "v"))
-    out = spliced.select(*key, "year", "v.value", "v.source", "v.factor")
+    sources = per_source.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(place.alias("place"), "source", "values"))).alias("sources"))
+    spliced = sources.select(*key, F.explode(splice("sources")).alias("v"))
+    out = spliced.select(*key, "v.year", "v.value", "v.source", "v.factor")
     return published(spark, out, "splice_sources", out_dir, overwrite=overwrite)
 
 

@@ -1,10 +1,11 @@
 """Large tables are moved between tasks no more often than a job needs."""
 
 import datetime as dt
+import re
 
 import pytest
 
-from atlaspark.plans import facts
+from atlaspark.plans import facts, trends
 from atlaspark.sources.series import current_rows
 
 SERIES_FILE = "file_name string, landed_at timestamp, year double, country string, value double, unit string, category string, indicator string, source string, country_code string"
@@ -35,6 +36,11 @@ def test_rows_are_filtered_by_landing_where_they_are_read(spark, tables):
     assert "rightHint=(strategy=broadcast)" in plan_of(current)
 
 
+def test_yearly_values_are_moved_once_for_all_groups_of_an_entity(spark, tables):
+    per = trends.yearly_values(spark, tables).groupBy("category", "indicator", "unit", "country_code", "year").count()
+    assert len(re.findall(r"Exchange hashpartitioning\(category[^)]*country_code", plan_of(per, "executedPlan"))) == 1
+
+
 def test_rows_are_moved_to_their_slice_before_they_become_two_facts(spark, tables):
     rows = facts.with_totals(spark.read.parquet(f"{tables}/series_files.parquet")).select(*facts.FACT_COLUMNS, "_cum")
     panel = facts.panel_values(spark, tables)
