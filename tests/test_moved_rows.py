@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from atlaspark.plans import facts, trends
+from atlaspark.plans import facts, maps, trends
 from atlaspark.sources.series import current_rows
 
 SERIES_FILE = "file_name string, landed_at timestamp, year double, country string, value double, unit string, category string, indicator string, source string, country_code string"
@@ -41,6 +41,13 @@ def test_yearly_values_are_moved_once_for_all_groups_of_an_entity(spark, tables)
     assert len(re.findall(r"Exchange hashpartitioning\(category[^)]*country_code", plan_of(per, "executedPlan"))) == 1
 
 
+def test_boundaries_without_data_are_not_sorted(spark, tables):
+    ranked = maps.rank_per_inhabitant_year(spark, tables)
+    assert sorted((r.feature_id, r.country_code, r.v, r.rank) for r in ranked.collect()) == [(1, "AA", 5.0, 1.0), (2, "BB", None, None)]
+    plan = plan_of(ranked)
+    assert plan.index("Join Cross") < plan.index("Window")
+
+
 def test_rows_are_moved_to_their_slice_before_they_become_two_facts(spark, tables):
     rows = facts.with_totals(spark.read.parquet(f"{tables}/series_files.parquet")).select(*facts.FACT_COLUMNS, "_cum")
     panel = facts.panel_values(spark, tables)
