@@ -17,7 +17,7 @@ from atlaspark.operators.panel import NORM_SPECS, NormSpec, denominator_columns,
 from atlaspark.operators.windows import running_total
 from atlaspark.plans.panel import PANEL_SQL, panel_values
 from atlaspark.session import run_folder
-from atlaspark.sources.series import SERIES, without_landings
+from atlaspark.sources.series import SERIES, dealt_by, without_landings
 from atlaspark.sources.sinks import published, write_parquet
 from atlaspark.sources.tables import load
 
@@ -61,7 +61,8 @@ def with_totals(series: DataFrame) -> DataFrame:
         [F.col(c).asc_nulls_last() for c in TIE_ORDER],
         mask=F.col("country_code").isNotNull(),
     )
-    return rows.withColumn("_spread", spread).withColumn("_cum", cum).drop("_spread")
+    rows = dealt_by(rows.withColumn("_spread", spread), "file_name", "country_code", "_spread")
+    return rows.withColumn("_cum", cum).drop("_spread")
 
 
 def both_types(rows: DataFrame, extra: Sequence[str] = (), columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -274,7 +275,7 @@ def duplicate_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     key = ["category", "indicator", "source", "year", "country_code"]
     # Both types repeat the same keys, so only rows of repeated ones become facts.
     rows = with_totals(load(spark, base_dir, "series_files")).select(*key, "file_name", "value", "_cum")
-    repeated = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key))).filter("_n > 1")
+    repeated = dealt_by(rows, *key).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key))).filter("_n > 1")
     return both_types(repeated, columns=[*key, "file_name", "value"]).groupBy(*key[:3], "type", *key[3:]).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("value").alias("values"),

@@ -60,3 +60,12 @@ def test_only_repeated_keys_are_counted(spark, tables):
     assert found.count() == 0
     plan = plan_of(found)
     assert plan.index("Expand") < plan.index("Filter (_n")
+
+
+def test_running_totals_keep_the_number_of_partitions(spark, tables):
+    series = spark.read.parquet(f"{tables}/series_files.parquet")
+    assert facts.with_totals(series).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeated_keys_keep_the_number_of_partitions(spark, tables):
+    assert plan_of(facts.duplicate_fact_keys(spark, tables), "executedPlan").count("REPARTITION_BY_NUM") == 2
