@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 from atlaspark.functions.text import finite_or_null, normalize_code
 from atlaspark.operators.units import convert_units
 from atlaspark.plans.panel import panel_values
-from atlaspark.sources.series import SERIES, current_rows
+from atlaspark.sources.series import SERIES, current_rows, dealt_by
 from atlaspark.sources.sinks import published
 from atlaspark.sources.tables import load
 
@@ -32,8 +32,12 @@ def yearly_values(spark: SparkSession, base_dir: str) -> DataFrame:
         *SERIES, "unit", normalize_code("country_code").alias("country_code"), "year", finite_or_null("value").alias("value")
     )
     # All that follows looks at one entity's values of an indicator, so the rows are moved to them once.
-    rows = rows.dropna().repartition("category", "indicator", "unit", "country_code")
-    return rows.distinct().groupBy(*LINE, "year").agg(F.avg("value").alias("value"))
+    rows = dealt_by(rows.dropna(), "category", "indicator", "unit", "country_code")
+    # One sort serves to find equal values, their mean, and what follows per line.
+    same = Window.partitionBy(*LINE, "year")
+    rows = rows.withColumn("_before", F.lag("value").over(same.orderBy("value"))).where("_before IS NULL OR _before <> value")
+    rows = rows.withColumn("_n", F.row_number().over(same.orderBy("value"))).withColumn("_mean", F.avg("value").over(same))
+    return rows.where("_n = 1").select(*LINE, "year", F.col("_mean").alias("value"))
 
 
 def covariates(spark: SparkSession, base_dir: str, *measures: str) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from atlaspark.plans import facts, maps, trends
 from atlaspark.sources.series import current_rows
@@ -69,3 +71,17 @@ def test_running_totals_keep_the_number_of_partitions(spark, tables):
 
 def test_repeated_keys_keep_the_number_of_partitions(spark, tables):
     assert plan_of(facts.duplicate_fact_keys(spark, tables), "executedPlan").count("REPARTITION_BY_NUM") == 2
+
+
+def test_yearly_values_are_means_of_distinct_values_found_in_one_sort(spark, tables, tmp_path):
+    d = str(tmp_path)
+    day = dt.datetime(2024, 1, 1)
+    # Made-up values: one is reported twice, and once as a negative zero.
+    rows = [("f", day, 2000.0, "Aland", v, "t", "c", "i", "s", code) for v, code in [(1.0, "AA"), (1.0, "aa "), (4.0, "AA"), (0.0, "AA"), (-0.0, "AA"), (7.0, "BB"), (None, "BB")]]
+    spark.createDataFrame(rows, SERIES_FILE).write.parquet(f"{d}/series_files.parquet")
+    spark.read.parquet(f"{tables}/unit_rules.parquet").write.parquet(f"{d}/unit_rules.parquet")
+    per = trends.yearly_values(spark, d)
+    last = per.withColumn("last", F.max("year").over(Window.partitionBy(*trends.LINE)))
+    assert sorted((r.country_code, round(r.value, 9)) for r in last.collect()) == [("AA", round(5 / 3, 9)), ("BB", 7.0)]
+    assert plan_of(last, "executedPlan").split("== Initial Plan ==")[0].count("Sort [category") == 1
+    assert "avg(value" not in "".join(line for line in plan_of(last, "executedPlan").splitlines() if "Aggregate" in line)
