@@ -123,6 +123,7 @@ def emission_inequality(spark: SparkSession, base_dir: str) -> DataFrame:
     nations = boundary_codes(spark, base_dir).where(~F.col("country_code").contains("-"))
     people = covariates(spark, base_dir, "population_total").where("population_total > 0").join(nations, "country_code", "left_semi")
     rows = yearly_values(spark, base_dir).join(people, ["country_code", "year"]).withColumnRenamed("population_total", "p")
+    rows = dealt_by(rows, *SERIES, "unit", "year")
     group = Window.partitionBy(*SERIES, "unit", "year")
     before = group.orderBy(F.col("value") / F.col("p"), "country_code").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select(

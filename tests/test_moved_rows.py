@@ -85,3 +85,7 @@ def test_yearly_values_are_means_of_distinct_values_found_in_one_sort(spark, tab
     assert sorted((r.country_code, round(r.value, 9)) for r in last.collect()) == [("AA", round(5 / 3, 9)), ("BB", 7.0)]
     assert plan_of(last, "executedPlan").split("== Initial Plan ==")[0].count("Sort [category") == 1
     assert "avg(value" not in "".join(line for line in plan_of(last, "executedPlan").splitlines() if "Aggregate" in line)
+
+
+def test_people_are_ranked_in_partitions_that_are_not_merged(spark, tables):
+    assert plan_of(trends.emission_inequality(spark, tables), "executedPlan").count("REPARTITION_BY_NUM") == 2
