@@ -220,15 +220,15 @@ class Encoder:
             part = new[at : at + 20_000]
             self.known.update(zip(part, cut(self.vocabulary, [_literal(word) for word in part])))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Little-endian 32-bit ids of each text (null or empty: none)."""
         out = []
         for first in range(0, len(texts), 256):
             if len(self.known) > MAX_REMEMBERED:
                 self.known = {}
-            words = [_words(text or "") for text in texts[first : first + 256]]
+            words = [_words(text or "") for text in texts[first : first + 256].to_pylist()]
             out += joined_ids(words, self.known, self._learn)
-        return out
+        return pa.array(out, pa.binary())
 
 
 def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
@@ -250,7 +250,7 @@ def piece_ids(text: str, path: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         ids, sizes = [np.empty(0, np.int32)], [0]
         for first in range(0, len(texts), 256):  # a few texts at a time, to hold one copy of the ids only
-            packed = encoder(path).encode(texts[first : first + 256].to_pylist())
+            packed = encoder(path).encode(texts[first : first + 256]).to_pylist()
             ids.append(np.frombuffer(b"".join(packed), "<i4"))
             sizes += [len(x) // 4 for x in packed]
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(np.concatenate(ids)))
@@ -285,8 +285,8 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         here = encoder(path)
         ids, sizes, restored = [np.empty(0, np.int32)], [0], []
         for first in range(0, len(texts), 256):
-            some = texts[first : first + 256].to_pylist()
-            for text, packed in zip(some, here.encode(some)):
+            some = texts[first : first + 256]
+            for text, packed in zip(some.to_pylist(), here.encode(some).to_pylist()):
                 ids.append(np.frombuffer(packed, "<i4"))
                 sizes.append(len(ids[-1]))
                 restored.append(decode(here.vocabulary, ids[-1]) == (text or ""))
