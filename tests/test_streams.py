@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from atlaspark.operators.panel import page_counts
 from atlaspark.plans.facts import consolidate
-from atlaspark.plans.series_store import replace_series, write_series
+from atlaspark.plans.series_store import PARTS, replace_series, write_series
 from atlaspark.sources.tables import load
 from atlaspark.streaming.incremental import refresh_facts_incremental
 from atlaspark.streaming.landing_streams import page_error_counts, stream_indicator_pages, stream_series_files
@@ -70,6 +70,20 @@ def test_streams_and_refresh_match_batch_and_survive_restart(spark, odd):
     assert p1.groupBy("measure", "country_code", "year").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_series_share_partitions_and_keep_their_rows(spark):
+    """More series than partitions: the files do not grow with the series, and a landing leaves all others as they were."""
+    path = os.path.join(tempfile.mkdtemp(prefix="series-"), "table")
+    n = 3 * PARTS
+    first = [r for i in range(n) for r in landing(f"f{i}", 1, [(2000, "A", float(i), "aa")] * 2, ("C", "I", f"S{i}"))]
+    write_series(spark.createDataFrame(first, COLS), path)
+    assert len([d for d in os.listdir(path) if "=" in d]) <= PARTS
+    # One series is revised, and another lands without any complete row.
+    second = landing("f0", 2, [(2001, "A", -1.0, "aa")], ("C", "I", "S0")) + landing("f1", 2, [(2001, "A", None, "aa")], ("C", "I", "S1"))
+    got = write_series(spark.createDataFrame(second, COLS), path).collect()
+    want = [("S0", 2001, -1.0)] + [(f"S{i}", 2000, float(i)) for i in range(2, n) for _ in range(2)]
+    assert sorted((r.source, r.year, r.value) for r in got) == sorted(want)
+
+
 def test_landing_spread_over_batches_and_runs(spark):
     """One landing in two part files: read in one batch each, or with the second part landing between two runs."""
     rows = landing("f1", 1, [(y, "A", float(y), "aa") for y in range(2000, 2004)])
