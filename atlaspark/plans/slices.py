@@ -14,7 +14,7 @@ from atlaspark.functions.labels import even_ticks, scientific_label, symlog, tic
 from atlaspark.operators.ranges import RangeMode, bounds, spans_zero, value_stats, zero_position as zero_pos
 from atlaspark.operators.scales import magnitude
 from atlaspark.operators.windows import average_rank as rank_within, running_total
-from atlaspark.sources.series import SERIES, SLICE, clean_facts, join_on
+from atlaspark.sources.series import SERIES, SLICE, clean_facts, dealt_by, join_on
 from atlaspark.sources.tables import load
 
 # Facts of current rows, as SQL over the landed tables (DuckDB dialect).
@@ -297,23 +297,21 @@ def slice_coverage_approx(spark: SparkSession, base_dir: str, sketch_bits: int =
 def region_rollup_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series, year, unit and country code that has regions (codes
     '<country>-<digits>'): the country's own value, the sum over its regions,
-    how many region rows reported, and the gap between the two.  Both sides
-    are partial sums per (series, year, code) before the join."""
+    how many region rows reported, and the gap between the two.
+
+    Nearly every row has a key of its own, so sums made before rows are moved
+    would hold as many keys as a file has rows."""
     f = facts(spark, base_dir).filter(F.col("value").isNotNull())
-    parent = F.regexp_extract("country_code", r"^([^-]+)-\d+$", 1)
-    regions = (
-        f.withColumn("parent", parent).filter(F.col("parent") != "")
-        .groupBy(*SLICE, "unit", F.col("parent").alias("country_code"))
-        .agg(F.sum("value").alias("regions_value"), F.count(F.lit(1)).alias("region_rows"))
-    )
-    countries = f.filter(~F.col("country_code").contains("-")).groupBy(*SLICE, "unit", "country_code").agg(
-        F.sum("value").alias("country_value")
+    own = ~F.col("country_code").contains("-")
+    rows = f.filter(F.col("country_code").rlike(r"^[^-]+(-\d+)?$")).select(
+        *SLICE, "unit", F.substring_index("country_code", "-", 1).alias("country_code"),
+        F.when(own, F.col("value")).alias("own"), F.when(~own, F.col("value")).alias("region"),
     )
-    joined = join_on(regions, countries, [*SLICE, "unit", "country_code"], "left")
-    return joined.select(
-        *SLICE, "unit", "country_code", "country_value", "regions_value", "region_rows",
-        (F.col("country_value") - F.col("regions_value")).alias("gap"),
+    rows = dealt_by(rows, *SLICE, "country_code")
+    sums = rows.groupBy(*SLICE, "unit", "country_code").agg(
+        F.sum("own").alias("country_value"), F.sum("region").alias("regions_value"), F.count("region").alias("region_rows")
     )
+    return sums.where("region_rows > 0").withColumn("gap", F.col("country_value") - F.col("regions_value"))
 
 
 REGION_ROLLUP_GAPS_SQL = FACTS_SQL + r"""

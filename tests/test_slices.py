@@ -1,11 +1,14 @@
 """Windows, ranges and scales on made-up slices."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from atlaspark.operators.ranges import RangeMode, bounds, value_stats, zero_position
 from atlaspark.operators.scales import layer_rows, layer_stats
 from atlaspark.operators.windows import average_rank, running_total
+from atlaspark.plans import slices
 
 
 def test_running_total_masks_nulls(spark):
@@ -100,3 +103,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     assert stats[0] == stats[1] == stats[2]
     ranks = [as_multiset(average_rank(clean_facts(s), "value", SLICE).collect()) for s in layouts]
     assert ranks[0] == ranks[1] == ranks[2]
+
+
+def test_regions_are_summed_after_their_rows_are_moved(spark, tmp_path, capsys):
+    """Sums made before would hold a key for nearly every row of a file."""
+    day = dt.datetime(2024, 1, 1)
+    rows = [("f", day, 2000, v, "t", "C", "I", "S", code) for code, v in [("aa", 5.0), ("AA-1", 1.0), ("AA-2", 2.0), ("BB-1", 4.0), ("CC", 1.0), ("DD-x", 1.0)]]
+    schema = "file_name string, landed_at timestamp_ntz, year int, value double, unit string, category string, indicator string, source string, country_code string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/series_files.parquet")
+    found = slices.region_rollup_gaps(spark, str(tmp_path))
+    assert sorted((r.country_code, r.country_value, r.regions_value, r.region_rows, r.gap) for r in found.collect()) == [
+        ("AA", 5.0, 3.0, 2, 2.0), ("BB", None, 4.0, 1, None),
+    ]
+    found = slices.region_rollup_gaps(spark, str(tmp_path))
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_sum") < plan.index("Exchange hashpartitioning(")
