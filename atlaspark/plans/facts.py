@@ -61,7 +61,7 @@ def with_totals(series: DataFrame) -> DataFrame:
         [F.col(c).asc_nulls_last() for c in TIE_ORDER],
         mask=F.col("country_code").isNotNull(),
     )
-    rows = dealt_by(rows.withColumn("_spread", spread), "file_name", "country_code", "_spread")
+    rows = dealt_by(rows.withColumn("_spread", spread), "file_name", "country_code", "_spread", table=series)
     return rows.withColumn("_cum", cum).drop("_spread")
 
 
@@ -190,9 +190,13 @@ def normalized_rows(rows: DataFrame, specs: Sequence[NormSpec], columns: Sequenc
     return normalized_columns(both_types(rows, denominator_columns(specs), columns), specs)
 
 
-def normalized_facts(spark: SparkSession, base_dir: str, specs: Sequence[NormSpec] = NORM_SPECS) -> DataFrame:
-    rows = with_totals(load(spark, base_dir, "series_files"))
-    return normalized_rows(with_denominators(rows, panel_values(spark, base_dir), specs), specs)
+def normalized_facts(
+    spark: SparkSession, base_dir: str, specs: Sequence[NormSpec] = NORM_SPECS, together: Sequence[str] = ()
+) -> DataFrame:
+    """Normalized facts of both types; those with the same columns ``together`` are in one partition."""
+    series = load(spark, base_dir, "series_files")
+    rows = with_denominators(with_totals(series).select(*FACT_COLUMNS, "_cum"), panel_values(spark, base_dir), specs)
+    return normalized_rows(dealt_by(rows, *together, table=series) if together else rows, specs)
 
 
 def by_slice(rows: DataFrame, specs: Sequence[NormSpec], columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -274,8 +278,9 @@ def duplicate_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact keys occurring more than once, with row, value and file counts."""
     key = ["category", "indicator", "source", "year", "country_code"]
     # Both types repeat the same keys, so only rows of repeated ones become facts.
-    rows = with_totals(load(spark, base_dir, "series_files")).select(*key, "file_name", "value", "_cum")
-    repeated = dealt_by(rows, *key).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key))).filter("_n > 1")
+    series = load(spark, base_dir, "series_files")
+    rows = with_totals(series).select(*key, "file_name", "value", "_cum")
+    repeated = dealt_by(rows, *key, table=series).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key))).filter("_n > 1")
     return both_types(repeated, columns=[*key, "file_name", "value"]).groupBy(*key[:3], "type", *key[3:]).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("value").alias("values"),

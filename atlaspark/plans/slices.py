@@ -301,13 +301,14 @@ def region_rollup_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Nearly every row has a key of its own, so sums made before rows are moved
     would hold as many keys as a file has rows."""
+    series = load(spark, base_dir, "series_files")
     f = facts(spark, base_dir).filter(F.col("value").isNotNull())
     own = ~F.col("country_code").contains("-")
     rows = f.filter(F.col("country_code").rlike(r"^[^-]+(-\d+)?$")).select(
         *SLICE, "unit", F.substring_index("country_code", "-", 1).alias("country_code"),
         F.when(own, F.col("value")).alias("own"), F.when(~own, F.col("value")).alias("region"),
     )
-    rows = dealt_by(rows, *SLICE, "country_code")
+    rows = dealt_by(rows, *SLICE, "country_code", table=series)
     sums = rows.groupBy(*SLICE, "unit", "country_code").agg(
         F.sum("own").alias("country_value"), F.sum("region").alias("regions_value"), F.count("region").alias("region_rows")
     )

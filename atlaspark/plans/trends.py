@@ -27,12 +27,13 @@ PANEL_YEARS = (1850, 2025)
 
 def yearly_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """(series, unit, country_code, year, value) of current rows in converted units."""
-    rows = current_rows(load(spark, base_dir, "series_files")).select("year", "value", "unit", *SERIES, "country_code")
+    series = load(spark, base_dir, "series_files")
+    rows = current_rows(series).select("year", "value", "unit", *SERIES, "country_code")
     rows = convert_units(rows, load(spark, base_dir, "unit_rules")).select(
         *SERIES, "unit", normalize_code("country_code").alias("country_code"), "year", finite_or_null("value").alias("value")
     )
     # All that follows looks at one entity's values of an indicator, so the rows are moved to them once.
-    rows = dealt_by(rows.dropna(), "category", "indicator", "unit", "country_code")
+    rows = dealt_by(rows.dropna(), "category", "indicator", "unit", "country_code", table=series)
     # One sort serves to find equal values, their mean, and what follows per line.
     same = Window.partitionBy(*LINE, "year")
     rows = rows.withColumn("_before", F.lag("value").over(same.orderBy("value"))).where("_before IS NULL OR _before <> value")
@@ -123,7 +124,7 @@ def emission_inequality(spark: SparkSession, base_dir: str) -> DataFrame:
     nations = boundary_codes(spark, base_dir).where(~F.col("country_code").contains("-"))
     people = covariates(spark, base_dir, "population_total").where("population_total > 0").join(nations, "country_code", "left_semi")
     rows = yearly_values(spark, base_dir).join(people, ["country_code", "year"]).withColumnRenamed("population_total", "p")
-    rows = dealt_by(rows, *SERIES, "unit", "year")
+    rows = dealt_by(rows, *SERIES, "unit", "year", table=load(spark, base_dir, "series_files"))
     group = Window.partitionBy(*SERIES, "unit", "year")
     before = group.orderBy(F.col("value") / F.col("p"), "country_code").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select(

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from atlaspark.plans import facts, maps, trends
+from atlaspark.sources import series as landed
 from atlaspark.sources.series import current_rows
 
 SERIES_FILE = "file_name string, landed_at timestamp, year double, country string, value double, unit string, category string, indicator string, source string, country_code string"
@@ -89,3 +90,14 @@ def test_yearly_values_are_means_of_distinct_values_found_in_one_sort(spark, tab
 
 def test_people_are_ranked_in_partitions_that_are_not_merged(spark, tables):
     assert plan_of(trends.emission_inequality(spark, tables), "executedPlan").count("REPARTITION_BY_NUM") == 2
+
+
+def test_a_larger_table_is_sorted_in_more_partitions(spark, tables, tmp_path, monkeypatch):
+    d = str(tmp_path)
+    # Twenty made-up rows, and tasks that are to hold one each.
+    rows = [("f", dt.datetime(2024, 1, 1), 2000.0 + n, "Aland", 5.0, "t", "c", "i", "s", "AA") for n in range(20)]
+    spark.createDataFrame(rows, SERIES_FILE).write.parquet(f"{d}/series_files.parquet")
+    spark.read.parquet(f"{tables}/unit_rules.parquet").write.parquet(f"{d}/unit_rules.parquet")
+    monkeypatch.setattr(landed, "TASK_ROWS", 1)
+    for found in (facts.consolidated_facts(spark, d), trends.yearly_values(spark, d)):
+        assert found.rdd.getNumPartitions() == max(20, int(spark.conf.get("spark.sql.shuffle.partitions")))
