@@ -31,7 +31,7 @@ def write_series(landed: DataFrame, path: str) -> DataFrame:
     the old rows of a series whose latest landing has no complete row."""
     spark = landed.sparkSession
     landed = landed.dropna(subset=[*SERIES, *LANDING])
-    landings = landed.select(*SERIES, *LANDING).distinct()
+    landings = landed.select(*SERIES, *LANDING).distinct().persist()  # few, and needed four times
     newest_first = Window.partitionBy(*SERIES).orderBy(*[F.desc(c) for c in LANDING])
     # One small row each, so the rows themselves are filtered where they are read.
     superseded = landings.withColumn("_n", F.row_number().over(newest_first)).where("_n > 1").drop("_n")
@@ -47,6 +47,7 @@ def write_series(landed: DataFrame, path: str) -> DataFrame:
     kept = kept.unionByName(others.join(series, SERIES, "left_anti"))
     # Gather each partition first, or every task writes a file for each.
     write_parquet(kept.hint("rebalance", "series_part"), path, partition_by=["series_part"], overwrite=True)
+    landings.unpersist()
     return spark.read.schema(kept.schema).parquet(path).select(*CANONICAL).dropna()
 
 

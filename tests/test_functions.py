@@ -63,3 +63,11 @@ def test_strip_outer_quotes_and_codes(spark):
     assert got == ["Athurene, Federated States of", "Plain", '"', None]
     codes = one_col(spark, ["  ab ", "", "   ", None, "NA"])
     assert [r[0] for r in codes.select(normalize_code("x")).collect()] == ["AB", None, None, None, "NA"]
+
+
+
+def test_codes_are_trimmed_of_all_white_space_without_a_pattern(spark):
+    spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+    df = spark.createDataFrame([(f"{spaces}a{spaces}b{spaces}",), (spaces,)], "c string").select(normalize_code("c").alias("c"))
+    assert [r.c for r in df.collect()] == [f"A{spaces}B", None]
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
