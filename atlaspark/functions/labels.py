@@ -10,7 +10,10 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_UP, Context, Decimal
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -68,9 +71,31 @@ def scientific_label(v: pd.Series) -> pd.Series:
     return v.map(lambda x: scientific_text(None if pd.isna(x) else float(x)))
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def tick_labels(ticks: pd.Series) -> pd.Series:
-    return ticks.map(lambda arr: None if arr is None else [tick_text(float(t)) for t in arr])
+#: Texts of n / 100 and n / 10 for n from -1000 to 1000.
+_HUNDREDTHS, _TENTHS = (pa.array([repr(n / parts) for n in range(-1000, 1001)]) for parts in (100, 10))
+
+
+def tick_texts(ticks: np.ndarray) -> pa.Array:
+    """:func:`tick_text` of each number."""
+    size = np.abs(ticks)
+    scaled = np.where(size > 10, ticks * 10, ticks * 100)
+    # Numbers about halfway between two texts need their exact value; others round the same when scaled.
+    # Likewise those that round to -0.0, and those too large for a long integer.
+    with np.errstate(invalid="ignore"):  # infinite numbers are told apart below
+        halfway = np.abs(scaled - np.floor(scaled) - 0.5) < 1e-6
+    exact = ~(size < 1e18) | ((size <= 100) & (halfway | (np.signbit(ticks) & (scaled > -1))))
+    whole = np.rint(np.where(exact | (size <= 100), 0.0, ticks)).astype(np.int64)
+    place = np.rint(np.where(exact | (size > 100), 0.0, scaled)).astype(np.int64) + 1000
+    small = pc.if_else(pa.array(size > 10), _TENTHS.take(pa.array(place)), _HUNDREDTHS.take(pa.array(place)))
+    texts = pc.if_else(pa.array(size > 100), pc.cast(pa.array(whole), pa.string()), small)
+    return pc.replace_with_mask(texts, pa.array(exact), pa.array([tick_text(float(t)) for t in ticks[exact]], pa.string()))
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def tick_labels(ticks: pa.Array) -> pa.Array:
+    texts = tick_texts(ticks.flatten().to_numpy(zero_copy_only=False))
+    ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ticks), 0))
+    return pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())]), texts, mask=ticks.is_null())
 
 
 @F.pandas_udf(StringType())

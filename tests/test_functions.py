@@ -1,8 +1,9 @@
 """Column expressions on small hand-made inputs."""
 
+import numpy as np
 import pytest
 
-from atlaspark.functions.labels import fixed2_text, scientific_text, symlog, tick_text, unit_label
+from atlaspark.functions.labels import fixed2_text, scientific_text, symlog, tick_text, tick_texts, unit_label
 from atlaspark.functions.text import normalize_code, parse_number, parse_year, slug_part, strip_outer_quotes
 
 
@@ -65,6 +66,11 @@ def test_strip_outer_quotes_and_codes(spark):
     assert [r[0] for r in codes.select(normalize_code("x")).collect()] == ["AB", None, None, None, "NA"]
 
 
+def test_tick_texts_of_many_numbers_equal_those_of_each():
+    eighths = np.arange(-1700, 1701) / 8  # many lie halfway between two texts
+    ticks = np.concatenate([eighths, eighths / 25, [0.0, -0.0, -0.001, 9.995, 99.95, 1e17, -1e30, np.inf, -np.inf, np.nan]])
+    assert tick_texts(ticks).to_pylist() == [tick_text(float(t)) for t in ticks]
+
 
 def test_codes_are_trimmed_of_all_white_space_without_a_pattern(spark):
     spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from atlaspark.plans import facts, maps, trends
+from atlaspark.plans import facts, maps, panel, trends
 from atlaspark.sources import series as landed
 from atlaspark.sources.series import current_rows
 
@@ -101,3 +101,15 @@ def test_a_larger_table_is_sorted_in_more_partitions(spark, tables, tmp_path, mo
     monkeypatch.setattr(landed, "TASK_ROWS", 1)
     for found in (facts.consolidated_facts(spark, d), trends.yearly_values(spark, d)):
         assert found.rdd.getNumPartitions() == max(20, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def test_pages_are_dealt_out_before_they_are_parsed(spark, tables):
+    plan = plan_of(panel.page_records(spark, tables))
+    assert plan.index("Generate") < plan.index("RepartitionByExpression [page_id")
+
+
+def test_slices_are_gathered_before_their_rows_become_two_facts(spark, tables):
+    scales = maps.slice_scales_all(spark, tables)
+    assert {(r.type, r.zmin, r.zmax, r.unit) for r in scales.where("normalization = 'Population'").collect()} == {("Annual", 5.0, 5.0, "t/hab/year"), ("Cumulative", 5.0, 5.0, "t/hab")}
+    plan = plan_of(scales)
+    assert plan.index("Generate inline") < plan.index("RepartitionByExpression [category")
